@@ -25,3 +25,17 @@ def attach_constants(df: DataFrame, one_row: DataFrame) -> DataFrame:
     The aggregate has exactly one row by construction, so broadcasting it is always bounded.
     """
     return df.crossJoin(F.broadcast(one_row))
+
+
+def broadcast_summary(summary: DataFrame, max_rows: int = DIMENSION_ROW_LIMIT) -> DataFrame:
+    """Prepare a per-key summary (derived from fact rows) for joining back onto those rows.
+
+    The summary is checkpointed to the shared folder, which cuts its lineage so it is computed
+    once, and then counted. Within ``max_rows`` it is broadcast and the fact rows stay where they
+    are; above it the join shuffles on the full key, and adaptive execution splits skewed keys.
+    """
+    from episcope.sources.storage import shared_dir
+
+    shared_dir(summary.sparkSession)
+    saved = summary.checkpoint(eager=True)
+    return bounded_broadcast(saved, max_rows)

@@ -78,7 +78,9 @@ def alert_band(score: Column | str = "ORS", medium: float = 0.4, high: float = 0
     return F.when(s > high, "High").when(s > medium, "Medium").otherwise("Low")
 
 
-RANKING_ORDER = (F.col("ORS").desc_nulls_last(), F.col("district").asc())
+def ranking_order() -> tuple[Column, Column]:
+    """Risk ranking order: score descending with NULL scores last, ties by district."""
+    return (F.col("ORS").desc_nulls_last(), F.col("district").asc())
 
 
 def outbreak_risk_score(processed: DataFrame, band=risk_band) -> DataFrame:
@@ -96,7 +98,7 @@ def outbreak_risk_score(processed: DataFrame, band=risk_band) -> DataFrame:
     )
     scaled = minmax_scale(factors, [name for name, _, _ in RISK_FACTORS])
     scored = scaled.withColumn("ORS", weighted_score()).withColumn("risk_level", band("ORS"))
-    return scored.orderBy(*RANKING_ORDER)
+    return scored.orderBy(*ranking_order())
 
 
 def top_ranked(df: DataFrame, n: int, order, cols, rank_name: str = "rank") -> DataFrame:

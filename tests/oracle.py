@@ -77,7 +77,10 @@ def assert_same(spark_df, sql: str, data_dir: str, key=None, ordered=False, tol=
     assert len(g) == len(w), f"row count {len(g)} != {len(w)}"
     if not ordered:
         k = [cols.index(c) for c in (key or cols)]
-        sort_key = lambda r: tuple((x is None, str(x)) for x in (r[i] for i in k))
+
+        def sort_key(r):
+            return tuple((r[i] is None, str(r[i])) for i in k)
+
         g, w = sorted(g, key=sort_key), sorted(w, key=sort_key)
     bad = [(a, b) for a, b in zip(g, w) if not all(_close(x, y, tol) for x, y in zip(a, b))]
     assert not bad, f"{len(bad)} rows differ, first: spark={bad[0][0]} duckdb={bad[0][1]}"
