@@ -14,6 +14,7 @@ import re
 import time
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 _VERSION = re.compile(r"/version=([0-9]{20}-[0-9a-f]{8})(/|$)")
@@ -56,12 +57,15 @@ def latest_version(spark: SparkSession, table_dir: str) -> str:
     The file listing comes from Spark's file index, so it works on any Hadoop file system and
     reads no data. Versions without a committed file are skipped, as a failed job leaves none.
     """
-    files = (
-        spark.read.format("binaryFile")
-        .option("recursiveFileLookup", "true")
-        .load(table_dir)
-        .inputFiles()
-    )
+    try:
+        files = (
+            spark.read.format("binaryFile")
+            .option("recursiveFileLookup", "true")
+            .load(table_dir)
+            .inputFiles()
+        )
+    except AnalysisException as missing:
+        raise FileNotFoundError(f"no published version under {table_dir}") from missing
     versions = sorted({m.group(1) for f in files if (m := _VERSION.search(f))})
     if not versions:
         raise FileNotFoundError(f"no published version under {table_dir}")
