@@ -41,7 +41,8 @@ def _pearson(tag: str) -> Column:
     """r from the pair sums, clamped to [-1, 1]; NULL when n < 2 or a side is constant."""
     n, sxx, syy, sxy = (F.col(f"{tag}__{s}") for s in ("n", "sxx", "syy", "sxy"))
     r = F.try_divide(sxy, F.sqrt(sxx * syy))
-    return F.when(n >= 2, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r)))
+    # least and greatest skip NULLs, so the clamp applies only to a defined r.
+    return F.when((n >= 2) & r.isNotNull(), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r)))
 
 
 def t_test_p_value(r: Column, n: Column) -> Column:
