@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from episcope.functions import rnd
-from episcope.operators.joins import attach_constants
+from episcope.operators.joins import attach_constants, broadcast_summary
 
 SERIES_KEYS = ("district", "disease")
 
@@ -47,8 +47,9 @@ def fill_series_median(df: DataFrame, col: str = "cases", keys=SERIES_KEYS) -> D
 
     Medians come from a grouped aggregate, whose partial (map-side) buffers count values per
     series before the shuffle, so a hot series never lands whole in one task. The per-series
-    result is joined back on the series key. Rows with a NULL key, or in a series without values,
-    keep their NULL; observed values are never changed.
+    result is checkpointed, counted and broadcast back within a size bound, so report rows are
+    not shuffled for it. Rows with a NULL key, or in a series without values, keep their NULL;
+    observed values are never changed.
     """
     keys = list(keys)
     medians = (
@@ -56,7 +57,7 @@ def fill_series_median(df: DataFrame, col: str = "cases", keys=SERIES_KEYS) -> D
         .groupBy(*keys)
         .agg(F.median(col).alias("_series_median"))
     )
-    joined = df.join(medians, on=keys, how="left")
+    joined = df.join(broadcast_summary(medians), on=keys, how="left")
     return joined.withColumn(col, F.coalesce(F.col(col), F.col("_series_median"))).select(*df.columns)
 
 
@@ -95,25 +96,61 @@ def add_quarter(df: DataFrame) -> DataFrame:
     return df.withColumn("quarter", (F.floor((F.col("mon") - 1) / 3) + 1).cast("int"))
 
 
-def series_order(keys=SERIES_KEYS):
-    """Report order within a series: year, month, day (NULLs last), then ingest id."""
-    return Window.partitionBy(*keys).orderBy(
-        F.col("year").asc_nulls_last(),
-        F.col("mon").asc_nulls_last(),
-        F.col("day").asc_nulls_last(),
-        F.col("record_id").asc(),
+def series_positions(df: DataFrame, keys=SERIES_KEYS) -> DataFrame:
+    """Add ``_pos``: the 1-based place of each report in its series, ordered by year, month,
+    day (NULLs last) and ingest id. Rows with a NULL series key are dropped.
+
+    No task sees a whole series: report counts per (series, month) form a small table whose
+    running sums give each month's offset, and reports are numbered within their month only.
+    """
+    keys = list(keys)
+    rows = df.where(_all_present(keys))
+    month_order = (F.col("year").asc_nulls_last(), F.col("mon").asc_nulls_last())
+    earlier = Window.partitionBy(*keys).orderBy(*month_order).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (
+        rows.groupBy(*keys, "year", "mon")
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .select(
+            *[F.col(c).alias(f"_m_{c}") for c in (*keys, "year", "mon")],
+            F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"),
+        )
+    )
+    match = reduce(
+        lambda a, b: a & b,
+        [F.col(k) == F.col(f"_m_{k}") for k in keys]
+        + [F.col(c).eqNullSafe(F.col(f"_m_{c}")) for c in ("year", "mon")],
+    )
+    within = Window.partitionBy(*keys, "year", "mon").orderBy(F.col("day").asc_nulls_last(), "record_id")
+    return (
+        rows.join(broadcast_summary(offsets), match)
+        .withColumn("_pos", F.col("_offset") + F.row_number().over(within))
+        .select(*df.columns, "_pos")
     )
 
 
 def rolling_case_mean(df: DataFrame, rows: int = 4, keys=SERIES_KEYS) -> DataFrame:
-    """``cases_4wk_avg``: mean of non-NULL cases over this report and the previous ``rows - 1``.
+    """``cases_4wk_avg``: mean of non-NULL cases over this report and the previous ``rows - 1``
+    of its series, rounded half to even to 2 dp. The frame counts reports, not weeks; NULL for
+    rows with a NULL series key.
 
-    The frame counts reports, not weeks. It is NULL for rows with a NULL series key. The window
-    shares the series hash partitioning of the median join upstream, so no extra shuffle occurs.
+    Each report's cases are sent to its own and the next ``rows - 1`` positions and summed per
+    (series, position), a shuffle keyed by position, so a very large series is spread over many
+    tasks instead of one window partition.
     """
-    frame = series_order(keys).rowsBetween(-(rows - 1), 0)
-    avg = rnd(F.avg("cases").over(frame), 2)
-    return df.withColumn("cases_4wk_avg", F.when(_all_present(keys), avg))
+    keys = list(keys)
+    placed = series_positions(df, keys)
+    spread = placed.select(
+        *keys,
+        "cases",
+        F.explode(F.sequence(F.col("_pos"), F.col("_pos") + F.lit(rows - 1))).alias("_pos"),
+    )
+    sums = spread.groupBy(*keys, "_pos").agg(
+        F.sum("cases").alias("_sum"), F.count("cases").alias("_count")
+    )
+    mean = F.when(F.col("_count") > 0, rnd(F.col("_sum") / F.col("_count"), 2))
+    keyed = placed.join(sums, [*keys, "_pos"], "left").select(*df.columns, mean.alias("cases_4wk_avg"))
+    unkeyed = df.where(~_all_present(keys)).withColumn("cases_4wk_avg", F.lit(None).cast("double"))
+    return keyed.unionByName(unkeyed)
 
 
 def cases_per_100k(df: DataFrame) -> DataFrame:
