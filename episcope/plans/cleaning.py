@@ -33,8 +33,8 @@ from episcope.operators.enrich import (
 from episcope.operators.profile import null_counts
 from episcope.sources.reports import parse_failures, read_processed, type_reports, write_processed
 from episcope.sources.schemas import CURATED_REPORTS, PROCESSED_REPORTS, TYPED_REPORTS
-from episcope.sources.storage import dataset_dir, latest_version, publish
-from episcope.sources.tables import read_table
+from episcope.sources.storage import dataset_dir, input_stamp, latest_version, publish
+from episcope.sources.tables import read_table, table_path
 
 log = logging.getLogger("episcope")
 
@@ -48,6 +48,7 @@ def clean_frame(
     state_pattern: str = TARGET_STATE,
     exact_medians: bool = True,
     curated: bool = False,
+    rolling: bool = True,
 ) -> DataFrame:
     """The cleaning chain over typed reports, as one lazy plan.
 
@@ -55,7 +56,8 @@ def clean_frame(
     deaths with 0, and rainfall, leaf area and temperature with their medians over the kept rows;
     attach census population and density; add the per-100k rate, season, quarter and the
     four-report rolling mean. ``curated`` keeps kelvin and the census area and gives invalid
-    months the season Post-Monsoon. The order of the filter and the medians matters: medians are
+    months the season Post-Monsoon. Without ``rolling``, the table lacks the rolling mean, which
+    costs further passes over the reports. The order of the filter and the medians matters: medians are
     taken over the filtered rows.
     """
     df = filter_state(typed, state_pattern)
@@ -67,9 +69,10 @@ def clean_frame(
     df = cases_per_100k(df)
     df = add_season(df, default="Post-Monsoon" if curated else None)
     df = add_quarter(df)
-    df = rolling_case_mean(df)
+    if rolling:
+        df = rolling_case_mean(df)
     schema = CURATED_REPORTS if curated else PROCESSED_REPORTS
-    return df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
+    return df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields if f.name in df.columns])
 
 
 def curate_frame(cleaned: DataFrame, aliases: DataFrame, allowed: DataFrame) -> DataFrame:
@@ -91,7 +94,7 @@ def census_density(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def processed_frame(
-    spark: SparkSession, data_dir: str, exact_medians: bool = True, curated: bool = False
+    spark: SparkSession, data_dir: str, exact_medians: bool = True, curated: bool = False, rolling: bool = True
 ) -> DataFrame:
     """The main (or curated, before repair) cleaning of a data folder as a lazy plan."""
     return clean_frame(
@@ -99,13 +102,14 @@ def processed_frame(
         census_density(spark, data_dir),
         exact_medians=exact_medians,
         curated=curated,
+        rolling=rolling,
     )
 
 
-def curated_frame(spark: SparkSession, data_dir: str) -> DataFrame:
+def curated_frame(spark: SparkSession, data_dir: str, rolling: bool = True) -> DataFrame:
     """The curated cleaning of a data folder as a lazy plan."""
     return curate_frame(
-        processed_frame(spark, data_dir, curated=True),
+        processed_frame(spark, data_dir, curated=True, rolling=rolling),
         read_table(spark, data_dir, "district_aliases"),
         read_table(spark, data_dir, "allowed_districts"),
     )
@@ -127,6 +131,12 @@ def ingest_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(TYPED_REPORTS).parquet(path)
 
 
+def _processed_dir(spark: SparkSession, data_dir: str) -> str:
+    """Folder of the processed table made from the input files as they are now."""
+    stamps = (input_stamp(spark, table_path(data_dir, t)) for t in ("outbreak_reports", "census_districts"))
+    return dataset_dir(spark, data_dir, "processed_reports", "_".join(stamps).replace("-", "n"))
+
+
 def clean_reports(spark: SparkSession, data_dir: str, fmt: str = "parquet") -> DataFrame:
     """Main cleaning job: publish the processed table and log missing values before and after.
 
@@ -136,7 +146,7 @@ def clean_reports(spark: SparkSession, data_dir: str, fmt: str = "parquet") -> D
     kept = kelvin_to_celsius(filter_state(typed, TARGET_STATE))
     _log_frame("missing values before filling", null_counts(kept))
     processed = clean_frame(typed, census_density(spark, data_dir))
-    path = write_processed(processed, dataset_dir(spark, data_dir, "processed_reports"), fmt=fmt)
+    path = write_processed(processed, _processed_dir(spark, data_dir), fmt=fmt)
     written = read_processed(spark, path, fmt=fmt)
     _log_frame("missing values after filling", null_counts(written))
     return written
@@ -169,12 +179,12 @@ def clean_reports_curated(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_processed_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the newest processed table of a data folder back with declared types.
 
-    Writes it first when the folder has none yet.
+    Writes it first when there is none yet for the reports and census as they are now.
     """
-    table_dir = dataset_dir(spark, data_dir, "processed_reports")
+    table_dir = _processed_dir(spark, data_dir)
     try:
         path = latest_version(spark, table_dir)
-    except Exception:
+    except FileNotFoundError:
         clean_reports(spark, data_dir)
         path = latest_version(spark, table_dir)
     return read_processed(spark, path)

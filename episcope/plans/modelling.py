@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from episcope.operators import features as X
@@ -24,7 +24,7 @@ from episcope.operators import sampling as S
 from episcope.operators.labels import surge_labels
 from episcope.plans.cleaning import curated_frame, processed_frame, read_processed_reports
 from episcope.plans.reports import LABEL_SURGES_CURATED_SQL
-from episcope.sources.storage import dataset_dir, latest_version, new_version_path, shared_dir
+from episcope.sources.storage import dataset_dir, latest_version, new_version_path, publish, shared_dir
 
 log = logging.getLogger("episcope")
 
@@ -79,6 +79,17 @@ def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return split.select("record_id", "label", "split")
 
 
+def split_class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Surge and normal rows in each part of the curated split, zero counts included."""
+    _, _, split, _ = split_reports(spark, data_dir, curated=True)
+    counts = split.groupBy("split", "label").agg(F.count(F.lit(1)).alias("n"))
+    cells = spark.createDataFrame([(s, y) for s in ("train", "test") for y in (0, 1)], "split string, label int")
+    rows = cells.join(F.broadcast(counts), ["split", "label"], "left").withColumn("rows", F.coalesce("n", F.lit(0)))
+    total = F.sum("rows").over(Window.partitionBy("split"))
+    share = F.when(total > 0, F.col("rows") / total)
+    return rows.select("split", "label", F.col("rows").cast("bigint").alias("rows"), share.alias("share"))
+
+
 def smote_oversample(spark: SparkSession, data_dir: str) -> DataFrame:
     _, _, split, numeric = split_reports(spark, data_dir)
     train = split.where(F.col("split") == "train")
@@ -90,14 +101,14 @@ def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.class_weights(split.where(F.col("split") == "train"))
 
 
-def _evaluate(spark: SparkSession, scored: DataFrame, names, forest, top_n: int, curves: bool):
+def _evaluate(spark: SparkSession, scored: DataFrame, names, forest, top_n: int, curves_dir: str | None = None):
     _log_frame("accuracy", E.accuracy(scored))
     _log_frame("confusion matrix", E.confusion_matrix(scored))
     _log_frame("classification report", E.classification_report(scored))
     _log_frame("ROC AUC", E.roc_auc(scored))
-    if curves:
-        _log_frame("ROC curve", E.roc_curve(scored))
-        _log_frame("precision-recall curve", E.pr_curve(scored))
+    if curves_dir:  # as long as the distinct scores, so they are tables, not log lines
+        log.info("ROC curve: %s", publish(E.roc_curve(scored), f"{curves_dir}/roc_curve"))
+        log.info("precision-recall curve: %s", publish(E.pr_curve(scored), f"{curves_dir}/pr_curve"))
     _log_frame("feature importances", ML.importances(spark, forest, names).limit(top_n))
 
 
@@ -116,7 +127,7 @@ def train_surge_forest(spark: SparkSession, data_dir: str, evaluate: bool = True
     scored = E.apply_threshold(ML.surge_probability(forest, test), E.DEFAULT_THRESHOLD)
     scored = _materialise(scored.select("record_id", "label", "score", "prediction"))
     if evaluate:
-        _evaluate(spark, scored, names, forest, top_n=10, curves=False)
+        _evaluate(spark, scored, names, forest, top_n=10)
     return scored
 
 
@@ -138,7 +149,7 @@ def train_weighted_surge_forest(spark: SparkSession, data_dir: str, evaluate: bo
         _log_frame("F1 per threshold", grid)
     scored = E.apply_threshold(scores, chosen)
     if evaluate:
-        _evaluate(spark, scored, names, forest, top_n=15, curves=True)
+        _evaluate(spark, scored, names, forest, top_n=15, curves_dir=dataset_dir(spark, data_dir, "curves"))
     return scored
 
 
@@ -146,7 +157,7 @@ def _saved_or_trained(spark: SparkSession, data_dir: str):
     model_dir = _model_dir(spark, data_dir, "surge_forest")
     try:
         path = latest_version(spark, model_dir)
-    except Exception:
+    except FileNotFoundError:
         train_surge_forest(spark, data_dir, evaluate=False)
         path = latest_version(spark, model_dir)
     return ML.load_model(spark, path)

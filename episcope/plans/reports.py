@@ -31,13 +31,15 @@ from episcope.plans.cleaning import (
     processed_frame,
     typed_reports,
 )
-from episcope.sources.tables import read_table
+from episcope.sources.storage import dataset_dir, publish
+from episcope.sources.tables import read_table, table_path
 
 # ---------------------------------------------------------------- raw and typed reports
 
 
 def table_shape(spark: SparkSession, data_dir: str) -> DataFrame:
-    return P.table_shape(spark, read_table(spark, data_dir, "outbreak_reports"))
+    """Rows and columns as stored, so an added, moved or retyped column shows."""
+    return P.table_shape(spark, spark.read.parquet(table_path(data_dir, "outbreak_reports")))
 
 
 def null_counts_raw(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,16 +116,16 @@ def null_counts_cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def district_risk_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flagship: districts ranked by the weighted outbreak risk score, with risk bands."""
-    return R.outbreak_risk_score(processed_frame(spark, data_dir))
+    return R.outbreak_risk_score(processed_frame(spark, data_dir, rolling=False))
 
 
 def top_risk_districts(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
-    ranking = R.outbreak_risk_score(processed_frame(spark, data_dir))
+    ranking = R.outbreak_risk_score(processed_frame(spark, data_dir, rolling=False))
     return R.top_ranked(ranking, n, R.ranking_order(), ["district", "ORS", "risk_level"])
 
 
 def district_risk_factors(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.risk_factors(processed_frame(spark, data_dir))
+    return R.risk_factors(processed_frame(spark, data_dir, rolling=False))
 
 
 def detect_surges(spark: SparkSession, data_dir: str, multiplier: float = 2.0) -> DataFrame:
@@ -146,44 +148,44 @@ def detect_surges(spark: SparkSession, data_dir: str, multiplier: float = 2.0) -
 
 
 def top_districts(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
-    return M.top_by_total_cases(processed_frame(spark, data_dir), "district", n)
+    return M.top_by_total_cases(processed_frame(spark, data_dir, rolling=False), "district", n)
 
 
 def district_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return M.district_summary(processed_frame(spark, data_dir))
+    return M.district_summary(processed_frame(spark, data_dir, rolling=False))
 
 
 def disease_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
-    return M.disease_breakdown(processed_frame(spark, data_dir))
+    return M.disease_breakdown(processed_frame(spark, data_dir, rolling=False))
 
 
 def seasonal_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return M.seasonal_summary(processed_frame(spark, data_dir))
+    return M.seasonal_summary(processed_frame(spark, data_dir, rolling=False))
 
 
 def season_disease_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    return M.season_disease_totals(processed_frame(spark, data_dir))
+    return M.season_disease_totals(processed_frame(spark, data_dir, rolling=False))
 
 
 def monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    return M.monthly_trend(processed_frame(spark, data_dir))
+    return M.monthly_trend(processed_frame(spark, data_dir, rolling=False))
 
 
 def series_monthly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    return M.series_monthly_totals(processed_frame(spark, data_dir))
+    return M.series_monthly_totals(processed_frame(spark, data_dir, rolling=False))
 
 
 def series_baselines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return L.series_baselines(processed_frame(spark, data_dir))
+    return L.series_baselines(processed_frame(spark, data_dir, rolling=False))
 
 
 def next_month_cases(spark: SparkSession, data_dir: str) -> DataFrame:
-    out = L.next_month_cases(processed_frame(spark, data_dir))
+    out = L.next_month_cases(processed_frame(spark, data_dir, rolling=False))
     return out.select("record_id", "future_date", "future_year", "future_mon", "actual_future_cases")
 
 
 def climate_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
-    return S.climate_correlation(processed_frame(spark, data_dir))
+    return S.climate_correlation(processed_frame(spark, data_dir, rolling=False))
 
 
 def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -191,15 +193,18 @@ def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def linear_trends(spark: SparkSession, data_dir: str) -> DataFrame:
-    return S.linear_trends(processed_frame(spark, data_dir))
+    return S.linear_trends(processed_frame(spark, data_dir, rolling=False))
 
 
 def trend_lines(spark: SparkSession, data_dir: str, points: int = 100) -> DataFrame:
-    return S.trend_lines(processed_frame(spark, data_dir), points=points)
+    return S.trend_lines(processed_frame(spark, data_dir, rolling=False), points=points)
 
 
 def label_surges(spark: SparkSession, data_dir: str, k: float = 0.5) -> DataFrame:
-    return L.surge_labels(processed_frame(spark, data_dir), k=k, fill_std=True)
+    """Label every processed report, publish the labelled table and return it as written."""
+    labelled = L.surge_labels(processed_frame(spark, data_dir), k=k, fill_std=True)
+    path = publish(labelled, dataset_dir(spark, data_dir, "labelled_reports"))
+    return spark.read.schema(labelled.schema).parquet(path)
 
 
 def surge_class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -211,7 +216,7 @@ def surge_class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def distinct_districts(spark: SparkSession, data_dir: str) -> DataFrame:
     return (
-        curated_frame(spark, data_dir)
+        curated_frame(spark, data_dir, rolling=False)
         .where(F.col("district").isNotNull())
         .groupBy("district")
         .agg(F.count(F.lit(1)).cast("bigint").alias("reports"))
@@ -220,7 +225,7 @@ def distinct_districts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def curated_risk_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.outbreak_risk_score(curated_frame(spark, data_dir), band=R.alert_band)
+    return R.outbreak_risk_score(curated_frame(spark, data_dir, rolling=False), band=R.alert_band)
 
 
 def label_surges_curated(spark: SparkSession, data_dir: str, k: float = 0.3) -> DataFrame:

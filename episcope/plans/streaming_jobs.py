@@ -7,27 +7,27 @@ from pyspark.sql import DataFrame, SparkSession
 from episcope.plans.cleaning import TYPED_REPORTS_SQL
 from episcope.sources.schemas import TYPED_REPORTS
 from episcope.sources.storage import dataset_dir
+from episcope.sources.tables import table_path
 from episcope.streaming.reports import read_totals, run_ingest_stream, run_monthly_totals_stream
 
-# Report files of a data folder: the raw report table's own file name.
-REPORT_FILES = "outbreak_reports.parquet"
+
+def _report_source(data_dir: str) -> str:
+    """The raw report table as a pattern: a stream takes a plain path only if it is a folder."""
+    path = table_path(data_dir, "outbreak_reports")
+    return f"{path[:-1]}[{path[-1]}]"
 
 
 def ingest_reports_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest report files not yet seen into the streamed typed table; return the whole table."""
     root = dataset_dir(spark, data_dir, "streams", "typed_reports")
-    run_ingest_stream(
-        spark, data_dir, f"{root}/table", f"{root}/checkpoint", file_glob=REPORT_FILES
-    )
+    run_ingest_stream(spark, _report_source(data_dir), f"{root}/table", f"{root}/checkpoint")
     return spark.read.schema(TYPED_REPORTS).parquet(f"{root}/table")
 
 
 def stream_series_monthly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fold report files not yet seen into the running monthly totals; return the totals."""
     root = dataset_dir(spark, data_dir, "streams", "series_monthly_totals")
-    run_monthly_totals_stream(
-        spark, data_dir, f"{root}/table", f"{root}/checkpoint", file_glob=REPORT_FILES
-    )
+    run_monthly_totals_stream(spark, _report_source(data_dir), f"{root}/table", f"{root}/checkpoint")
     return read_totals(spark, f"{root}/table")
 
 

@@ -5,6 +5,9 @@ can reach. A job never deletes anything: each write goes to a fresh ``version=<i
 the table, and readers take the newest complete version. Publishing is therefore atomic for
 readers, a failed write leaves the previous version in place, and earlier versions stay
 available until the storage's own retention policy removes them.
+
+A version counts once its marker lies in the table's ``complete`` folder, which is written last.
+A job that dies halfway leaves no marker, and finding the newest version lists markers only.
 """
 
 from __future__ import annotations
@@ -16,6 +19,7 @@ import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 _VERSION = re.compile(r"/version=([0-9]{20}-[0-9a-f]{8})(/|$)")
 
@@ -48,20 +52,34 @@ def publish(df: DataFrame, table_dir: str, fmt: str = "parquet", **options) -> s
     """Write ``df`` as the new version of a table and return the version folder."""
     path = new_version_path(table_dir)
     df.write.mode("errorifexists").format(fmt).options(**options).save(path)
+    mark_complete(df.sparkSession, path)
     return path
 
 
+def mark_complete(spark: SparkSession, path: str) -> None:
+    """Declare a version folder complete; readers ignore it before."""
+    table_dir, _, version = path.rpartition("/")
+    spark.createDataFrame([(version,)], "version string").coalesce(1).write.text(f"{table_dir}/complete/{version}")
+
+
+def input_stamp(spark: SparkSession, path: str) -> str:
+    """Changes whenever files of ``path`` are added, replaced or removed; reads no content."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+    marks = files.select(F.xxhash64("path", "modificationTime", "length").cast("decimal(38,0)").alias("m"))
+    return str(marks.agg(F.sum("m")).first()[0] or 0)
+
+
 def latest_version(spark: SparkSession, table_dir: str) -> str:
     """Folder of the newest version of a table (data tables and saved models alike).
 
     The file listing comes from Spark's file index, so it works on any Hadoop file system and
-    reads no data. Versions without a committed file are skipped, as a failed job leaves none.
+    reads no data.
     """
     try:
         files = (
             spark.read.format("binaryFile")
             .option("recursiveFileLookup", "true")
-            .load(table_dir)
+            .load(f"{table_dir.rstrip('/')}/complete")
             .inputFiles()
         )
     except AnalysisException as missing:
