@@ -118,35 +118,38 @@ def singular_vectors(items: DataFrame, weights: np.ndarray, rank: int, passes: i
     """Features used by ``items`` (``text``) and their rows in the leading right singular vectors.
 
     Randomised subspace iteration: each pass multiplies the TF-IDF matrix and its transpose with
-    the current basis, partition by partition; only sums of ``FEATURES`` x ``rank`` values at most
-    reach the driver.
+    the current basis, partition by partition. The basis has a row per word that occurs in
+    ``items``, ``FEATURES`` at most, and only its sums reach the driver.
     """
-    basis = np.random.default_rng(3).standard_normal((FEATURES, rank)).astype(np.float32)
-    used = np.zeros(0, np.int64)
-    for _ in range(passes):
+
+    def features(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            found = [features_of(word_codes(t)) for t in batch["text"]]
+            yield pd.DataFrame({"feature": np.unique(np.concatenate(found))})
+
+    found = items.select("text").mapInPandas(features, "feature int").distinct().toPandas()
+    used = np.sort(found["feature"].to_numpy().astype(np.int64))
+    rank = min(rank, len(used))
+    basis = np.random.default_rng(3).standard_normal((len(used), rank)).astype(np.float32)
+    for _ in range(passes if rank else 0):
 
         def multiply(batches: Iterator[pd.DataFrame], basis: np.ndarray = basis) -> Iterator[pd.DataFrame]:
-            total: dict[int, np.ndarray] = {}
+            total, seen = np.zeros(basis.shape), np.zeros(len(basis), bool)
             for batch in batches:
                 for text in batch["text"]:
-                    for features, values in _unit_rows(text, weights):
-                        for f, row in zip(features.tolist(), np.outer(values, values @ basis[features]), strict=True):
-                            total[f] = total[f] + row if f in total else row
-            if total:
-                rows = np.stack(list(total.values())).astype(np.float64)
-                feature = np.repeat(np.fromiter(total, np.int64, len(total)), rank)
-                yield pd.DataFrame({"feature": feature, "k": np.tile(np.arange(rank), len(total)), "v": rows.ravel()})
-
-        product = items.select("text").mapInPandas(multiply, "feature int, k int, v double")
-        sums = product.groupBy("feature", "k").agg(F.sum("v").alias("v")).toPandas()
-        used = np.unique(sums["feature"].to_numpy())
-        dense = np.zeros((len(used), rank))
-        dense[np.searchsorted(used, sums["feature"]), sums["k"]] = sums["v"]
-        vectors = np.linalg.qr(dense)[0] if len(used) else dense
-        basis = np.zeros((FEATURES, vectors.shape[1]), np.float32)
-        basis[used] = vectors
-        rank = vectors.shape[1]
-    return used, basis[used]
+                    for own, values in _unit_rows(text, weights):
+                        at = np.searchsorted(used, own)
+                        total[at] += np.outer(values, values @ basis[at])
+                        seen[at] = True
+            at = np.flatnonzero(seen)
+            yield pd.DataFrame({"row": np.repeat(at, rank), "k": np.tile(np.arange(rank), len(at)), "v": total[at].ravel()})
+
+        product = items.select("text").mapInPandas(multiply, "row int, k int, v double")
+        sums = product.groupBy("row", "k").agg(F.sum("v").alias("v")).toPandas()
+        dense = np.zeros(basis.shape)
+        dense[sums["row"], sums["k"]] = sums["v"]
+        basis = np.linalg.qr(dense)[0].astype(np.float32)
+    return used, basis
 
 
 def in_order(wanted: np.ndarray, found: list[int]) -> float:
