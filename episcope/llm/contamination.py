@@ -88,9 +88,9 @@ def feature_weights(docs: DataFrame, text_col: str = "text") -> np.ndarray:
         yield pd.DataFrame({"feature": used, "n": total[used]})
 
     counted = docs.select(F.col(text_col).alias("text")).mapInPandas(count, "feature int, n long")
-    counts = counted.groupBy("feature").agg(F.sum("n").alias("n")).toPandas()
+    counts = counted.groupBy("feature").agg(F.sum("n").alias("n")).toArrow()
     every = np.zeros(FEATURES)
-    every[counts["feature"]] = counts["n"]
+    every[counts["feature"].to_numpy()] = counts["n"].to_numpy()
     return inverse_frequency(every)
 
 
@@ -127,7 +127,7 @@ def singular_vectors(items: DataFrame, weights: np.ndarray, rank: int, passes: i
             found = [features_of(word_codes(t)) for t in batch["text"]]
             yield pd.DataFrame({"feature": np.unique(np.concatenate(found))})
 
-    found = items.select("text").mapInPandas(features, "feature int").distinct().toPandas()
+    found = items.select("text").mapInPandas(features, "feature int").distinct().toArrow()
     used = np.sort(found["feature"].to_numpy().astype(np.int64))
     rank = min(rank, len(used))
     basis = np.random.default_rng(3).standard_normal((len(used), rank)).astype(np.float32)
@@ -145,9 +145,9 @@ def singular_vectors(items: DataFrame, weights: np.ndarray, rank: int, passes: i
             yield pd.DataFrame({"row": np.repeat(at, rank), "k": np.tile(np.arange(rank), len(at)), "v": total[at].ravel()})
 
         product = items.select("text").mapInPandas(multiply, "row int, k int, v double")
-        sums = product.groupBy("row", "k").agg(F.sum("v").alias("v")).toPandas()
+        sums = product.groupBy("row", "k").agg(F.sum("v").alias("v")).toArrow()
         dense = np.zeros(basis.shape)
-        dense[sums["row"], sums["k"]] = sums["v"]
+        dense[sums["row"].to_numpy(), sums["k"].to_numpy()] = sums["v"].to_numpy()
         basis = np.linalg.qr(dense)[0].astype(np.float32)
     return used, basis
 
