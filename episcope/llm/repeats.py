@@ -148,12 +148,12 @@ def repeated_spans(docs: DataFrame, length: int, id_col: str = "doc_id", text_co
     )
     covered, todo = [], texts
     for step in (None, *_STEPS):
-        ranges = _compared(todo, length, step)
-        ranges = stored(ranges, "ranges")
+        ranges = stored(_compared(todo, length, step), "ranges")
         # An unwanted range stands for at least two equal ones that were decided earlier.
         weight = F.when(F.col("wanted"), 1).otherwise(2)
-        shared = ranges.groupBy("digit").agg(F.sum(weight).alias("n")).where("n > 1").select("digit")
-        shared = stored(ranges.join(shared, "digit"), "ranges")
+        # Written digits leave both sides of a join plain, so Spark can split a very common one.
+        digits = ranges.groupBy("digit").agg(F.sum(weight).alias("n")).where("n > 1").select("digit")
+        shared = stored(ranges.join(stored(digits, "digits"), "digit"), "ranges")
         whole = ["digit", "whole_high", "whole_low"]
         place = F.struct("id", "text_hash", "first", "end", "anchor")
         strings = stored(
@@ -163,7 +163,7 @@ def repeated_spans(docs: DataFrame, length: int, id_col: str = "doc_id", text_co
         covered.append(again.select("id", "text_hash", "first", (F.col("end") - 1 + length).alias("end")))
         if step == 1:
             break
-        undecided = strings.where("n = 1").select("digit").distinct()
+        undecided = stored(strings.where("n = 1").select("digit").distinct(), "digits")
         following = strings.join(undecided, "digit").select(
             F.col("place.id").alias("range_id"),
             F.col("place.text_hash").alias("range_hash"),
