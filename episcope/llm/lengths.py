@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from episcope.llm.encoding import corpus_encoder
+from episcope.llm.work import stored
 
 
 def length_histogram(docs: DataFrame, tokenizer_dir: str, text_col: str = "text") -> DataFrame:
@@ -42,8 +43,10 @@ def context_limits(histogram: DataFrame, width: int = 4096) -> DataFrame:
     - ``longer``: documents that the limit would truncate
     - ``total_tokens``: tokens of all documents; ``kept_tokens``: those left after truncation
 
-    Lengths are summed in ranges of ``width`` first, so no task sorts the whole histogram.
+    Lengths are summed in ranges of ``width`` first, so no task sorts the whole histogram. The
+    histogram is written once: it is small, and counting it again would encode every text again.
     """
+    histogram = stored(histogram, "lengths")
     ranged = histogram.withColumn("range", F.floor(F.col("tokens") / width))
     tokens = F.col("tokens") * F.col("documents")
     ranges = ranged.groupBy("range").agg(
