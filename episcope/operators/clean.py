@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from episcope.functions import rnd
 from episcope.operators.joins import attach_constants, broadcast_summary
+from episcope.operators.ranges import exact_quantiles
+from episcope.sources.storage import stored
 
 SERIES_KEYS = ("district", "disease")
 
@@ -42,18 +44,18 @@ def _all_present(cols) -> Column:
     return reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in cols])
 
 
-def fill_series_median(df: DataFrame, col: str = "cases", keys=SERIES_KEYS) -> DataFrame:
+def fill_series_median(df: DataFrame, col: str = "cases", keys=SERIES_KEYS, known: Column | None = None) -> DataFrame:
     """Fill NULLs of ``col`` with the exact median of the row's series.
 
     Medians come from a grouped aggregate, whose partial (map-side) buffers count values per
     series before the shuffle, so a hot series never lands whole in one task. The per-series
     result is checkpointed, counted and broadcast back within a size bound, so report rows are
     not shuffled for it. Rows with a NULL key, or in a series without values, keep their NULL;
-    observed values are never changed.
+    observed values are never changed. With ``known``, medians come from rows that meet it alone.
     """
     keys = list(keys)
     medians = (
-        df.where(_all_present(keys) & F.col(col).isNotNull())
+        (df if known is None else df.where(known)).where(_all_present(keys) & F.col(col).isNotNull())
         .groupBy(*keys)
         .agg(F.median(col).alias("_series_median"))
     )
@@ -62,21 +64,26 @@ def fill_series_median(df: DataFrame, col: str = "cases", keys=SERIES_KEYS) -> D
 
 
 def fill_global_median(
-    df: DataFrame, cols, exact: bool = True, relative_error: float = 0.001
+    df: DataFrame, cols, exact: bool = True, relative_error: float = 0.001, known: Column | None = None
 ) -> DataFrame:
     """Fill NULLs of each column with that column's median over all rows of ``df``.
 
-    ``exact`` uses Spark's exact median, whose buffers hold one count per distinct value. With
+    ``exact`` counts values and sorts them in ranges, so no task holds them all. With
     ``exact=False`` a quantile sketch is used instead: the fill is an actual value of the column
-    whose rank is within ``relative_error`` times the count of the exact median's rank.
+    whose rank is within ``relative_error`` times the count of the exact median's rank. With
+    ``known``, medians come from rows that meet it alone.
     """
     cols = list(cols)
-    accuracy = max(1, int(round(1.0 / relative_error)))
-    aggs = [
-        (F.median(c) if exact else F.percentile_approx(c, 0.5, accuracy)).alias(f"_median_{c}")
-        for c in cols
-    ]
-    out = attach_constants(df, df.agg(*aggs))
+    rows = df if known is None else df.where(known)
+    if exact:
+        quantiles = exact_quantiles(rows, cols, [0.5])
+        medians = quantiles.agg(
+            *[F.max(F.when(F.col("variable") == c, F.col("quantiles")[0])).alias(f"_median_{c}") for c in cols]
+        )
+    else:
+        accuracy = max(1, int(round(1.0 / relative_error)))
+        medians = rows.agg(*[F.percentile_approx(c, 0.5, accuracy).alias(f"_median_{c}") for c in cols])
+    out = attach_constants(df, stored(medians, "medians"))
     return out.withColumns({c: F.coalesce(F.col(c), F.col(f"_median_{c}")) for c in cols}).select(
         *df.columns
     )
@@ -135,9 +142,10 @@ def rolling_case_mean(df: DataFrame, rows: int = 4, keys=SERIES_KEYS) -> DataFra
 
     Each report's cases are sent to its own and the next ``rows - 1`` positions and summed per
     (series, position), a shuffle keyed by position, so a very large series is spread over many
-    tasks instead of one window partition.
+    tasks instead of one window partition. ``df`` is written first, as several steps read it.
     """
     keys = list(keys)
+    df = stored(df, "reports")
     placed = series_positions(df, keys)
     spread = placed.select(
         *keys,

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from episcope.functions import calendar_date, is_missing_token, normalise_key, parse_number, rnd
+from episcope.operators.ranges import exact_quantiles
 from episcope.sources.schemas import MEASURE_COLUMNS
 
 RAW_MEASURES = tuple(MEASURE_COLUMNS)
@@ -54,35 +55,27 @@ def null_counts(df: DataFrame, text_tokens: bool = False) -> DataFrame:
 def describe_measures(typed: DataFrame, cols=TYPED_MEASURES) -> DataFrame:
     """Count, mean, sample deviation, extremes and interpolated quartiles, rounded to 3 dp.
 
-    Quartiles are exact: Spark's ``percentile`` interpolates at position (n - 1) * p.
+    Quartiles are exact and interpolate at position (n - 1) * p.
     """
-    stats = {
-        "mean": F.avg,
-        "std": F.stddev_samp,
-        "min": F.min,
-        "q25": lambda c: F.percentile(c, 0.25),
-        "median": lambda c: F.percentile(c, 0.5),
-        "q75": lambda c: F.percentile(c, 0.75),
-        "max": F.max,
-    }
+    stats = {"mean": F.avg, "std": F.stddev_samp, "min": F.min, "max": F.max}
     aggs = []
     for c in cols:
         aggs.append(F.count(c).alias(f"{c}__n"))
-        aggs += [rnd(fn(F.col(c)).cast("double"), 3).alias(f"{c}__{name}") for name, fn in stats.items()]
-    wide = typed.agg(*aggs)
-    rows = F.explode(
-        F.array(
-            *[
-                F.struct(
-                    F.lit(c).alias("variable"),
-                    F.col(f"{c}__n").cast("bigint").alias("n"),
-                    *[F.col(f"{c}__{name}").alias(name) for name in stats],
-                )
-                for c in cols
-            ]
+        aggs += [fn(F.col(c)).cast("double").alias(f"{c}__{name}") for name, fn in stats.items()]
+    rows = [
+        F.struct(
+            F.lit(c).alias("variable"),
+            F.col(f"{c}__n").cast("bigint").alias("n"),
+            *[F.col(f"{c}__{name}").alias(name) for name in stats],
         )
+        for c in cols
+    ]
+    wide = typed.agg(*aggs).select(F.explode(F.array(*rows)).alias("r")).select("r.*")
+    quartiles = exact_quantiles(typed, cols, [0.25, 0.5, 0.75]).select(
+        "variable", *[F.col("quantiles")[i].alias(q) for i, q in enumerate(("q25", "median", "q75"))]
     )
-    return wide.select(rows.alias("r")).select("r.*")
+    order = ("mean", "std", "min", "q25", "median", "q75", "max")
+    return wide.join(quartiles, "variable").select("variable", "n", *[rnd(F.col(c), 3).alias(c) for c in order])
 
 
 def dataset_overview(typed: DataFrame) -> DataFrame:

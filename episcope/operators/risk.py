@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from episcope.functions import rnd
 from episcope.operators.joins import attach_constants
+from episcope.sources.storage import stored
 
 # Risk factors: output column, source column of the processed table, and weight in the score.
 RISK_FACTORS = (
@@ -37,8 +38,10 @@ def risk_factors(processed: DataFrame) -> DataFrame:
 def minmax_scale(df: DataFrame, cols) -> DataFrame:
     """Scale each column to [0, 1] across rows: (x - min) / (max - min).
 
-    A constant column becomes 0 and NULL stays NULL. The bounds are one aggregated row.
+    A constant column becomes 0 and NULL stays NULL. The bounds are one aggregated row, and the
+    rows are written first, as they are read twice.
     """
+    df = stored(df, "factors")
     cols = list(cols)
     bounds = df.agg(
         *[F.min(c).alias(f"_lo_{c}") for c in cols], *[F.max(c).alias(f"_hi_{c}") for c in cols]
@@ -101,6 +104,33 @@ def outbreak_risk_score(processed: DataFrame, band=risk_band) -> DataFrame:
     return scored.orderBy(*ranking_order())
 
 
+def risk_history(processed: DataFrame) -> DataFrame:
+    """The risk ranking of each year by itself: factors are scaled across that year's districts.
+
+    ``position`` numbers a year's districts in ranking order; ``ors_change`` is the difference to
+    the same district's score in the calendar year before, NULL without one.
+    """
+    names = [name for name, _, _ in RISK_FACTORS]
+    means = [F.avg(source).alias(name) for name, source, _ in RISK_FACTORS]
+    yearly = processed.where("year is not null and district is not null").groupBy("year", "district").agg(*means)
+    year = Window.partitionBy("year")
+    scaled = {}
+    for c in names:
+        low, high = F.min(c).over(year), F.max(c).over(year)
+        scaled[c] = F.when(F.col(c).isNotNull(), F.when(high == low, 0.0).otherwise((F.col(c) - low) / (high - low)))
+    scored = yearly.withColumns(scaled).withColumn("ORS", weighted_score()).withColumn("risk_level", risk_band("ORS"))
+    before = Window.partitionBy("district").orderBy("year").rangeBetween(-1, -1)
+    return scored.select(
+        "year",
+        "district",
+        *names,
+        "ORS",
+        "risk_level",
+        F.row_number().over(year.orderBy(*ranking_order())).cast("int").alias("position"),
+        (F.col("ORS") - F.max("ORS").over(before)).alias("ors_change"),
+    ).orderBy("year", "position")
+
+
 def top_ranked(df: DataFrame, n: int, order, cols, rank_name: str = "rank") -> DataFrame:
     """First ``n`` rows in ``order``, numbered 1 to n. The limit runs before numbering, so the
     numbering window only ever sees ``n`` rows."""

@@ -6,12 +6,13 @@ disease is combined inside each task before the shuffle and never collected whol
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from episcope.functions import rnd
 from episcope.operators.clean import SEASON_ORDER
 from episcope.operators.risk import top_ranked
+from episcope.sources.storage import stored
 
 
 def _sum0(c: str) -> Column:
@@ -127,3 +128,42 @@ def top_by_reports(df: DataFrame, key: str, n: int) -> DataFrame:
     )
     order = (F.col("reports").desc(), F.col(key).asc())
     return top_ranked(counts, n, order, [key, "reports"])
+
+
+def weekly_series(processed: DataFrame) -> DataFrame:
+    """Gapless weekly series per district and disease, weeks starting on Monday.
+
+    Weeks without reports have zero cases and deaths. Temperature and rainfall are means over all
+    of the district's reports that week. ``mean_cases_4wk`` covers the week and the three before
+    it, as far as the series has them.
+    """
+    monday = F.trunc("date", "week").alias("week_start")
+    rows = processed.where("date is not null and district is not null and disease is not null").select("*", monday)
+    measures = ("cases", "deaths", "temp_celsius", "rainfall_mm")
+    sums = [x for c in measures for x in (F.sum(c).alias(f"sum_{c}"), F.count(c).alias(f"count_{c}"))]
+    weeks = rows.groupBy("district", "disease", "week_start").agg(
+        F.count(F.lit(1)).alias("reports"), F.max("population").alias("population"), *sums
+    )
+    weeks = stored(weeks, "weeks")
+    climate = weeks.groupBy("district", "week_start").agg(
+        *[F.try_divide(F.sum(f"sum_{c}"), F.sum(f"count_{c}")).alias(name) for c, name in (("temp_celsius", "avg_temp"), ("rainfall_mm", "avg_rainfall"))]
+    )
+    people = weeks.groupBy("district").agg(F.max("population").alias("population"))
+    span = F.sequence(F.min("week_start"), F.max("week_start"), F.expr("interval 7 days"))
+    grid = weeks.groupBy("district", "disease").agg(span.alias("w")).select("district", "disease", F.explode("w").alias("week_start"))
+    full = grid.join(weeks.drop("population"), ["district", "disease", "week_start"], "left")
+    full = full.join(climate, ["district", "week_start"], "left").join(people, "district", "left")
+    total = F.coalesce("sum_cases", F.lit(0.0))
+    last_four = Window.partitionBy("district", "disease").orderBy("week_start").rowsBetween(-3, 0)
+    return full.select(
+        "district",
+        "disease",
+        "week_start",
+        F.coalesce("reports", F.lit(0)).alias("reports"),
+        total.alias("total_cases"),
+        F.coalesce("sum_deaths", F.lit(0.0)).alias("total_deaths"),
+        rnd(F.try_divide(total, F.col("population")) * 100000.0, 4).alias("cases_per_100k"),
+        "avg_temp",
+        "avg_rainfall",
+        F.avg(total).over(last_four).alias("mean_cases_4wk"),
+    )

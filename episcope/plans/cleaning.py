@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from episcope.operators.clean import (
@@ -34,7 +34,7 @@ from episcope.operators.profile import null_counts
 from episcope.sources.reports import parse_failures, read_processed, type_reports, write_processed
 from episcope.sources.schemas import CURATED_REPORTS, PROCESSED_REPORTS, TYPED_REPORTS
 from episcope.sources.storage import dataset_dir, input_stamp, latest_version, publish
-from episcope.sources.tables import read_table, table_path
+from episcope.sources.tables import read_field_files, read_table, table_path
 
 log = logging.getLogger("episcope")
 
@@ -49,6 +49,7 @@ def clean_frame(
     exact_medians: bool = True,
     curated: bool = False,
     rolling: bool = True,
+    known: Column | None = None,
 ) -> DataFrame:
     """The cleaning chain over typed reports, as one lazy plan.
 
@@ -57,14 +58,15 @@ def clean_frame(
     attach census population and density; add the per-100k rate, season, quarter and the
     four-report rolling mean. ``curated`` keeps kelvin and the census area and gives invalid
     months the season Post-Monsoon. Without ``rolling``, the table lacks the rolling mean, which
-    costs further passes over the reports. The order of the filter and the medians matters: medians are
+    costs further passes over the reports. With ``known``, the medians of case counts, rainfall, leaf
+    area and temperature come from rows that meet it alone. The order of the filter and the medians matters: medians are
     taken over the filtered rows.
     """
     df = filter_state(typed, state_pattern)
     df = kelvin_to_celsius(df, keep_kelvin=True)
-    df = fill_series_median(df, "cases")
+    df = fill_series_median(df, "cases", known=known)
     df = df.fillna({"deaths": 0.0})
-    df = fill_global_median(df, GLOBAL_FILL_COLUMNS, exact=exact_medians)
+    df = fill_global_median(df, GLOBAL_FILL_COLUMNS, exact=exact_medians, known=known)
     df = enrich_census(df, census_dim, keep_area=curated)
     df = cases_per_100k(df)
     df = add_season(df, default="Post-Monsoon" if curated else None)
@@ -131,6 +133,12 @@ def ingest_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(TYPED_REPORTS).parquet(path)
 
 
+def ingest_field_files(spark: SparkSession, files: str, table_dir: str) -> DataFrame:
+    """Type the raw reports of a folder of field CSV files and publish them as the typed table."""
+    path = publish(type_reports(read_field_files(spark, files)), table_dir)
+    return spark.read.schema(TYPED_REPORTS).parquet(path)
+
+
 def _processed_dir(spark: SparkSession, data_dir: str) -> str:
     """Folder of the processed table made from the input files as they are now."""
     stamps = (input_stamp(spark, table_path(data_dir, t)) for t in ("outbreak_reports", "census_districts"))

@@ -6,7 +6,7 @@ Notebook recipe: curated labels at k = 0.3, seven numeric features, the same spl
 weights instead of synthetic rows, 200 trees of depth 10 with at least 2 rows per leaf, and a
 threshold chosen by F1.
 
-Labelled and encoded rows are checkpointed to the shared folder before they are used several
+Labelled and encoded rows are written to the shared folder before they are used several
 times, so the cleaning and labelling plans run once per job.
 """
 
@@ -23,8 +23,8 @@ from episcope.operators import model as ML
 from episcope.operators import sampling as S
 from episcope.operators.labels import surge_labels
 from episcope.plans.cleaning import curated_frame, processed_frame, read_processed_reports
-from episcope.plans.reports import LABEL_SURGES_CURATED_SQL
-from episcope.sources.storage import dataset_dir, latest_version, new_version_path, publish, shared_dir
+from episcope.plans.reports import LABEL_SURGES_CURATED_SQL, forecast_horizon_labels, label_surges_time_split
+from episcope.sources.storage import dataset_dir, latest_version, new_version_path, publish, stored
 
 log = logging.getLogger("episcope")
 
@@ -32,30 +32,25 @@ SEED = 42
 TEST_SIZE = 0.2
 
 
-def _materialise(df: DataFrame) -> DataFrame:
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
 def _labelled(spark: SparkSession, data_dir: str, curated: bool) -> DataFrame:
     if curated:
-        return surge_labels(curated_frame(spark, data_dir), k=0.3, fill_std=False)
+        return surge_labels(stored(curated_frame(spark, data_dir), "model_rows"), k=0.3, fill_std=False)
     return surge_labels(read_processed_reports(spark, data_dir), k=0.5, fill_std=True)
 
 
 def encoded_reports(spark: SparkSession, data_dir: str, curated: bool = False):
     """Labelled reports encoded as features: (encoder, names, encoded rows, numeric columns)."""
     numeric = X.NOTEBOOK_NUMERIC if curated else X.SCRIPT_NUMERIC
-    labelled = _materialise(_labelled(spark, data_dir, curated))
+    labelled = stored(_labelled(spark, data_dir, curated), "model_rows")
     encoder = X.fit_encoder(labelled, numeric)
     names = X.feature_names(encoder, numeric)
-    encoded = _materialise(X.encode(encoder, labelled, numeric))
+    encoded = stored(X.encode(encoder, labelled, numeric), "model_rows")
     return encoder, names, encoded, numeric
 
 
 def split_reports(spark: SparkSession, data_dir: str, curated: bool = False):
     encoder, names, encoded, numeric = encoded_reports(spark, data_dir, curated)
-    split = _materialise(S.stratified_split(encoded, TEST_SIZE, SEED))
+    split = stored(S.stratified_split(encoded, TEST_SIZE, SEED), "model_rows")
     return encoder, names, split, numeric
 
 
@@ -121,11 +116,11 @@ def train_surge_forest(spark: SparkSession, data_dir: str, evaluate: bool = True
     encoder, names, split, numeric = split_reports(spark, data_dir)
     train = split.where(F.col("split") == "train")
     test = split.where(F.col("split") == "test")
-    balanced = _materialise(S.smote(train, k=5, seed=SEED, n_numeric=len(numeric)))
+    balanced = stored(S.smote(train, k=5, seed=SEED, n_numeric=len(numeric)), "model_rows")
     forest = ML.fit_forest(balanced, trees=150, depth=12, seed=SEED)
     ML.save_model(spark, encoder, forest, names, new_version_path(_model_dir(spark, data_dir, "surge_forest")))
     scored = E.apply_threshold(ML.surge_probability(forest, test), E.DEFAULT_THRESHOLD)
-    scored = _materialise(scored.select("record_id", "label", "score", "prediction"))
+    scored = stored(scored.select("record_id", "label", "score", "prediction"), "model_rows")
     if evaluate:
         _evaluate(spark, scored, names, forest, top_n=10)
     return scored
@@ -142,7 +137,7 @@ def train_weighted_surge_forest(spark: SparkSession, data_dir: str, evaluate: bo
     ML.save_model(
         spark, encoder, forest, names, new_version_path(_model_dir(spark, data_dir, "weighted_surge_forest"))
     )
-    scores = _materialise(ML.surge_probability(forest, test).select("record_id", "label", "score"))
+    scores = stored(ML.surge_probability(forest, test).select("record_id", "label", "score"), "model_rows")
     grid = E.threshold_f1(scores)
     chosen = grid.where("chosen").first()["threshold"]
     if evaluate:
@@ -153,6 +148,57 @@ def train_weighted_surge_forest(spark: SparkSession, data_dir: str, evaluate: bo
     return scored
 
 
+def _fitted(train: DataFrame, fit):
+    """A model fitted to the balanced rows, or the only label among them if there is just one."""
+    counts = S.label_counts(train)
+    if len(counts) < 2:
+        return float(next(iter(counts), 0))
+    balanced = S.smote(train, k=5, seed=SEED, n_numeric=len(X.SCRIPT_NUMERIC))
+    return fit(stored(balanced, "model_rows"))
+
+
+def _scored(model, rows: DataFrame) -> DataFrame:
+    scores = rows.withColumn("score", F.lit(model)) if isinstance(model, float) else ML.surge_probability(model, rows)
+    return E.apply_threshold(scores, E.DEFAULT_THRESHOLD)
+
+
+def compare_surge_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Random forest against boosted trees, on months that neither has seen."""
+    rows = X.complete_rows(label_surges_time_split(spark, data_dir).where("split is not null"))
+    rows = stored(rows, "model_rows")
+    train, test = rows.where("split = 'train'"), rows.where("split = 'test'")
+    encoder = X.fit_encoder(train)
+    train, test = (stored(X.encode(encoder, part), "model_rows") for part in (train, test))
+    results = []
+    for name, fit in (("forest", ML.fit_forest), ("boosted", ML.fit_boosted)):
+        scored = _scored(_fitted(train, fit), test).select(F.lit(name).alias("model"), "record_id", "label", "score", "prediction")
+        results.append(stored(scored, "model_rows"))
+        reports = (("accuracy", E.accuracy), ("confusion matrix", E.confusion_matrix), ("classification report", E.classification_report))
+        for title, report in (*reports, ("ROC AUC", E.roc_auc)):
+            _log_frame(f"{name}: {title}", report(results[-1]))
+    return results[0].union(results[1])
+
+
+def forecast_surges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Probability of a surge two to four weeks ahead, for each series with an open report.
+
+    The forest learns from all reports whose outlook had ended by the latest report date.
+    """
+    labelled = stored(forecast_horizon_labels(spark, data_dir), "model_rows")
+    encoder = X.fit_encoder(labelled)
+    about = labelled.select("record_id", "district", "disease", "date", "horizon_start", "horizon_end")
+    rows = stored(X.encode(encoder, labelled).join(about, "record_id"), "model_rows")
+    settled = F.col("horizon_end") <= F.lit(labelled.agg(F.max("date")).first()[0]).cast("date")
+    model = _fitted(rows.where(settled), ML.fit_forest)
+    if not isinstance(model, float):
+        ML.save_model(spark, encoder, model, X.feature_names(encoder), new_version_path(_model_dir(spark, data_dir, "horizon_forest")))
+    latest = F.max_by(F.struct("record_id", "date", "horizon_start", "horizon_end", "features"), F.struct("date", "record_id"))
+    current = rows.where(~settled & F.col("district").isNotNull() & F.col("disease").isNotNull())
+    current = current.groupBy("district", "disease").agg(latest.alias("r")).select("district", "disease", "r.*")
+    columns = ["district", "disease", "record_id", "date", "horizon_start", "horizon_end", "score", "prediction"]
+    return _scored(model, current).select(*columns).orderBy(F.desc("score"), "district", "disease")
+
+
 def _saved_or_trained(spark: SparkSession, data_dir: str):
     model_dir = _model_dir(spark, data_dir, "surge_forest")
     try:
@@ -170,7 +216,7 @@ def score_reports_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
     numeric feature cannot be scored and are left out.
     """
     encoder, forest, _ = _saved_or_trained(spark, data_dir)
-    processed = processed_frame(spark, data_dir)
+    processed = processed_frame(spark, data_dir, rolling=False)
     rows = X.encode(encoder, processed, X.SCRIPT_NUMERIC, label=None)
     scored = ML.surge_probability(forest, rows)
     return E.apply_threshold(scored, E.DEFAULT_THRESHOLD).select("record_id", "score", "prediction")

@@ -1,8 +1,8 @@
 """Report jobs over a data folder: profiling, summaries, risk ranking, statistics and labels.
 
-Each function takes ``(spark, data_dir)`` and returns a lazy DataFrame. Jobs over the processed
-table plan the cleaning and the report as one query, so Catalyst prunes every column and step
-the report does not need (a risk ranking never computes the rolling mean, for instance).
+Each function takes ``(spark, data_dir)`` and returns a DataFrame. Jobs over the processed table
+clean only the columns that the report needs. What a job reads several times, such as medians or
+the cleaned rows that both baselines and labels come from, is written once first.
 """
 
 from __future__ import annotations
@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from episcope.operators import labels as L
+from episcope.operators import outbreaks as O
 from episcope.operators import profile as P
 from episcope.operators import risk as R
 from episcope.operators import stats as S
@@ -27,11 +28,12 @@ from episcope.plans.cleaning import (
     _number_sql,
     _rnd_sql,
     census_density,
+    clean_frame,
     curated_frame,
     processed_frame,
     typed_reports,
 )
-from episcope.sources.storage import dataset_dir, publish
+from episcope.sources.storage import dataset_dir, publish, stored
 from episcope.sources.tables import read_table, table_path
 
 # ---------------------------------------------------------------- raw and typed reports
@@ -134,7 +136,8 @@ def detect_surges(spark: SparkSession, data_dir: str, multiplier: float = 2.0) -
     District statistics are a small grouped aggregate, broadcast back after a size check, so the
     report rows of a very large district are never gathered into one task.
     """
-    processed = processed_frame(spark, data_dir).where(F.col("district").isNotNull())
+    processed = processed_frame(spark, data_dir, rolling=False).where(F.col("district").isNotNull())
+    processed = stored(processed.select("record_id", "district", "disease", "date", "cases"), "reports")
     stats = processed.groupBy("district").agg(
         F.avg("cases").alias("_mean"), F.stddev_samp("cases").alias("_std")
     )
@@ -180,7 +183,8 @@ def series_baselines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def next_month_cases(spark: SparkSession, data_dir: str) -> DataFrame:
-    out = L.next_month_cases(processed_frame(spark, data_dir, rolling=False))
+    columns = ["record_id", "district", "disease", "date", "year", "mon", "cases"]
+    out = L.next_month_cases(stored(processed_frame(spark, data_dir, rolling=False).select(*columns), "reports"))
     return out.select("record_id", "future_date", "future_year", "future_mon", "actual_future_cases")
 
 
@@ -202,7 +206,7 @@ def trend_lines(spark: SparkSession, data_dir: str, points: int = 100) -> DataFr
 
 def label_surges(spark: SparkSession, data_dir: str, k: float = 0.5) -> DataFrame:
     """Label every processed report, publish the labelled table and return it as written."""
-    labelled = L.surge_labels(processed_frame(spark, data_dir), k=k, fill_std=True)
+    labelled = L.surge_labels(stored(processed_frame(spark, data_dir), "processed"), k=k, fill_std=True)
     path = publish(labelled, dataset_dir(spark, data_dir, "labelled_reports"))
     return spark.read.schema(labelled.schema).parquet(path)
 
@@ -211,6 +215,54 @@ def surge_class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     return L.class_balance(label_surges(spark, data_dir))
 
 
+def weekly_case_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gapless weekly series per district and disease, with rates and climate."""
+    return M.weekly_series(processed_frame(spark, data_dir, rolling=False))
+
+
+def risk_ranking_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The district risk ranking of every year, with each score's change to the year before."""
+    return R.risk_history(processed_frame(spark, data_dir, rolling=False))
+
+
+def outbreak_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Surge reports of one disease joined into outbreaks that cross district borders.
+
+    Reports within 100 km and 28 days of each other are linked, and links chain.
+    """
+    places = filter_state(typed_reports(spark, data_dir), TARGET_STATE).select("record_id", "latitude", "longitude")
+    nowhere = (F.col("latitude") == 0) & (F.col("longitude") == 0)
+    valid = F.col("latitude").between(-90, 90) & F.col("longitude").between(-180, 180) & ~nowhere
+    surges = detect_surges(spark, data_dir).where("disease is not null and date is not null").drop("surge")
+    clustered = O.space_time_clusters(surges.join(places.where(valid), "record_id"))
+    return (
+        clustered.groupBy("cluster_id")
+        .agg(
+            F.first("disease").alias("disease"),
+            F.min("date").alias("first_date"),
+            F.max("date").alias("last_date"),
+            F.count(F.lit(1)).alias("reports"),
+            F.count_distinct("district").alias("districts"),
+            F.sum("cases").alias("total_cases"),
+        )
+        .orderBy(F.desc("total_cases"), "cluster_id")
+    )
+
+
+def forecast_horizon_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Label reports whose series surges two to four weeks later."""
+    return L.horizon_labels(stored(processed_frame(spark, data_dir), "processed"))
+
+
+def label_surges_time_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Surge labels with a split by date, in which nothing about train rows comes from test months."""
+    typed = typed_reports(spark, data_dir)
+    bounds = stored(L.first_test_month(filter_state(typed, TARGET_STATE)), "bounds")
+    known = F.col("date") < F.lit(bounds.first()["test_start"]).cast("date")
+    processed = stored(clean_frame(typed, census_density(spark, data_dir), known=known), "processed")
+    return L.time_split(L.surge_labels(processed, known=known), bounds)
+
+
 # ---------------------------------------------------------------- curated reports
 
 
@@ -229,7 +281,7 @@ def curated_risk_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def label_surges_curated(spark: SparkSession, data_dir: str, k: float = 0.3) -> DataFrame:
-    return L.surge_labels(curated_frame(spark, data_dir), k=k, fill_std=False)
+    return L.surge_labels(stored(curated_frame(spark, data_dir), "processed"), k=k, fill_std=False)
 
 
 def cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -249,7 +301,7 @@ def cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count(F.lit(1)).cast("bigint").alias("rows_before"),
         F.count_if(F.col("_key").isNull()).cast("bigint").alias("rows_without_census"),
     )
-    after = curated_frame(spark, data_dir).agg(
+    after = curated_frame(spark, data_dir, rolling=False).agg(
         F.count(F.lit(1)).cast("bigint").alias("rows_after"),
         F.count_distinct("district").cast("bigint").alias("districts_kept"),
     )
@@ -611,3 +663,34 @@ TABLE_SHAPE_SQL = (
     "WHEN 'DOUBLE' THEN 'double' ELSE 'timestamp' END AS data_type, "
     "(SELECT count(*) FROM outbreak_reports)::BIGINT AS rows FROM (DESCRIBE outbreak_reports)"
 )
+
+
+WEEKLY_CASE_SERIES_SQL = _P + f""", r AS (
+  SELECT *, date_trunc('week', date)::DATE AS week_start FROM processed
+  WHERE date IS NOT NULL AND district IS NOT NULL AND disease IS NOT NULL),
+g AS (SELECT district, disease, unnest(generate_series(min(week_start), max(week_start), INTERVAL 7 DAY))::DATE AS week_start
+      FROM r GROUP BY district, disease),
+w AS (SELECT district, disease, week_start, count(*) AS reports, sum(cases) AS cases, sum(deaths) AS deaths FROM r GROUP BY ALL),
+c AS (SELECT district, week_start, avg(temp_celsius) AS avg_temp, avg(rainfall_mm) AS avg_rainfall FROM r GROUP BY ALL),
+p AS (SELECT district, max(population) AS population FROM r GROUP BY district),
+f AS (SELECT g.*, coalesce(w.reports, 0)::BIGINT AS reports, coalesce(w.cases, 0.0) AS total_cases,
+        coalesce(w.deaths, 0.0) AS total_deaths, population, avg_temp, avg_rainfall
+      FROM g LEFT JOIN w USING (district, disease, week_start) LEFT JOIN c USING (district, week_start) LEFT JOIN p USING (district))
+SELECT district, disease, week_start, reports, total_cases, total_deaths,
+  CASE WHEN population <> 0 THEN {_rnd_sql('total_cases / population * 100000.0::DOUBLE', 4)} END AS cases_per_100k,
+  avg_temp, avg_rainfall,
+  avg(total_cases) OVER (PARTITION BY district, disease ORDER BY week_start ROWS BETWEEN 3 PRECEDING AND CURRENT ROW) AS mean_cases_4wk
+FROM f"""
+
+FORECAST_HORIZON_LABELS_SQL = PROCESSED_REPORTS_SQL + f""",
+d AS (SELECT * FROM processed WHERE date IS NOT NULL),
+b AS (SELECT district, disease, avg(cases) AS case_mean, coalesce(stddev_samp(cases), 0.0) AS case_std FROM d
+      WHERE district IS NOT NULL AND disease IS NOT NULL GROUP BY ALL),
+h AS (SELECT a.record_id, sum(x.cases) AS total FROM d a JOIN d x ON a.district = x.district AND a.disease = x.disease
+        AND x.date BETWEEN a.date + 14 AND a.date + 28 GROUP BY a.record_id),
+z AS (SELECT d.*, d.date + 14 AS horizon_start, d.date + 28 AS horizon_end, coalesce(total, 0.0) AS horizon_cases,
+        case_mean, coalesce(case_std, 0.0) AS case_std, case_mean + 0.5::DOUBLE * coalesce(case_std, 0.0) AS surge_threshold
+      FROM d LEFT JOIN h USING (record_id) LEFT JOIN b USING (district, disease))
+SELECT {_PROCESSED_COLS}, horizon_start, horizon_end, horizon_cases, case_mean, case_std, surge_threshold,
+  (CASE WHEN horizon_cases > surge_threshold THEN 1 ELSE 0 END)::INTEGER AS surge
+FROM z"""

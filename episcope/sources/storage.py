@@ -21,6 +21,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _VERSION = re.compile(r"/version=([0-9]{20}-[0-9a-f]{8})(/|$)")
 
 
@@ -43,6 +44,31 @@ def dataset_dir(spark: SparkSession, data_dir: str, *parts: str) -> str:
     return "/".join([shared_dir(spark), "episcope", tag, *parts])
 
 
+def work_folder(spark: SparkSession, what: str) -> str:
+    """A fresh folder path for a job's intermediate files."""
+    return f"{shared_dir(spark)}/episcope/work/{what}-{uuid.uuid4().hex}"
+
+
+def stored(df: DataFrame, what: str) -> DataFrame:
+    """Write an intermediate table once and return a DataFrame that reads what was written.
+
+    Later steps neither compute it again nor depend on the executors that did. Shuffle files of
+    the writing job are dropped when it ends: nothing reads them again.
+    """
+    spark = df.sparkSession
+    path = work_folder(spark, what)
+    before = spark.conf.get(_FREE_SHUFFLES, None)
+    spark.conf.set(_FREE_SHUFFLES, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        if before is None:
+            spark.conf.unset(_FREE_SHUFFLES)
+        else:
+            spark.conf.set(_FREE_SHUFFLES, before)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def new_version_path(table_dir: str) -> str:
     """A fresh, time-ordered version folder of a table."""
     return f"{table_dir.rstrip('/')}/version={time.time_ns():020d}-{uuid.uuid4().hex[:8]}"

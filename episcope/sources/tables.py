@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from episcope.operators.joins import broadcast_summary
 from episcope.sources.schemas import RAW_REPORTS, TABLES
 
 
@@ -51,3 +52,21 @@ def read_raw_reports(spark: SparkSession, path: str, fmt: str = "parquet") -> Da
             c = F.lit(None).cast(field.dataType)
         cols.append(c.alias(field.name))
     return text.select(*cols)
+
+
+def read_field_files(spark: SparkSession, path: str, line_sep: str = "\n", most_columns: int = 100) -> DataFrame:
+    """Read raw reports from a folder of CSV files, binding columns by each file's own header.
+
+    Files may order their columns differently, lack some or have extra ones. A header is the row
+    that names the ingest id and the case count. Quoted text may hold line breaks, quotes and white
+    space, and comes back unchanged; files with a line end of their own need ``line_sep``.
+    """
+    names = [f"c{i}" for i in range(most_columns)]
+    reader = spark.read.schema(", ".join(f"{n} string" for n in names))
+    reader = reader.options(multiLine=True, escape='"', lineSep=line_sep, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
+    rows = reader.csv(path).select(F.array(*names).alias("row"), F.col("_metadata.file_path").alias("file"))
+    is_header = F.array_contains("row", "record_id") & F.array_contains("row", "Cases")
+    headers = rows.where(is_header).select("file", F.col("row").alias("header")).distinct()
+    rows = rows.where(~F.coalesce(is_header, F.lit(False))).join(broadcast_summary(headers), "file")
+    cell = lambda name: F.get("row", (F.array_position("header", name) - 1).cast("int"))
+    return rows.select(*[cell(f.name).try_cast(f.dataType).alias(f.name) for f in RAW_REPORTS.fields])

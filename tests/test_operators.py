@@ -98,7 +98,7 @@ def test_nearest_neighbours_equal_brute_force(spark):
     df, rows = _points(spark, 700, 3)
     got = {
         (r["query_id"], r["rank"]): r["neighbour_id"]
-        for r in S.nearest_neighbours(df, k=5, n_numeric=3, slab_rows=60).collect()
+        for r in S.nearest_neighbours(df, k=5, n_numeric=3, cell_rows=60).collect()
     }
     ids = np.array([r[0] for r in rows])
     full = np.array([r[1] for r in rows]) + 0.0
