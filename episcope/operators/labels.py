@@ -130,7 +130,7 @@ def first_test_month(dated: DataFrame, share: float = 0.2) -> DataFrame:
         lambda a: F.aggregate("m", F.lit(0).cast("long"), lambda s, b: s + F.when(b["month"] >= a["month"], b["n"]).otherwise(0))
         >= F.lit(share) * F.col("all"),
     )
-    return later.select(F.element_at(since, -1)["month"].alias("test_start"), "last_date")
+    return later.select(F.try_element_at(since, F.lit(-1))["month"].alias("test_start"), "last_date")
 
 
 def time_split(labelled: DataFrame, bounds: DataFrame) -> DataFrame:
