@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from episcope.llm import contamination, lengths, packing, page_text, quality, repeats, simhash, topk, toxicity, warc
-from episcope.llm.work import new_folder
+from episcope.sources.storage import work_folder
 
 REPEATED_BYTES = 400
 TOXIC_FROM = 0.3
@@ -78,7 +78,7 @@ def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive all pages in WARC files and read them back, one row per record."""
-    folder = new_folder(spark, "warc")
+    folder = work_folder(spark, "warc")
     files = warc.write_archives(_table(spark, data_dir, "pages"), folder)
     records = warc.read_archives(spark, folder, files)
     return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")

@@ -1,44 +1,9 @@
-"""Intermediate tables of multi-step operators.
-
-They are written as Parquet to the shared folder that the session names in
-``spark.checkpoint.dir``, so a lost executor costs no recomputation of earlier steps.
-"""
+"""Names for helper columns."""
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
-
-from episcope.sources.storage import shared_dir
-
-_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-
-
-def new_folder(spark: SparkSession, what: str) -> str:
-    """A fresh folder path in the shared folder."""
-    return f"{shared_dir(spark)}/episcope/work/{what}-{uuid.uuid4().hex}"
-
-
-def stored(df: DataFrame, what: str) -> DataFrame:
-    """Write ``df`` once and return a DataFrame that reads the written table.
-
-    Shuffle files of the writing job are dropped when it ends: nothing reads them again.
-    """
-    spark = df.sparkSession
-    path = new_folder(spark, what)
-    before = spark.conf.get(_FREE_SHUFFLES, None)
-    spark.conf.set(_FREE_SHUFFLES, "true")
-    try:
-        df.write.parquet(path)
-    finally:
-        if before is None:
-            spark.conf.unset(_FREE_SHUFFLES)
-        else:
-            spark.conf.set(_FREE_SHUFFLES, before)
-    return spark.read.schema(df.schema).parquet(path)
-
 
 def fresh_name(wanted: str, taken: Iterable[str]) -> str:
     """``wanted``, with underscores added until no column of ``taken`` has that name."""

@@ -16,7 +16,7 @@ from episcope.llm.queries import quality_scores, toxicity_scores
 from episcope.llm.topk import top_inner_products
 from episcope.llm.toxicity import fit_toxicity
 from episcope.llm.warc import read_archives, write_archives
-from episcope.llm.work import new_folder
+from episcope.sources.storage import work_folder
 
 
 def held_out_auc(scores, labels, label):
@@ -115,7 +115,7 @@ def test_text_that_a_host_repeats_is_boilerplate(spark):
 def test_archives_return_what_was_written(spark, least):
     rows = [(i, f"http://a.org/{i}\n", f"<p>page {i % 40} é</p>" * (i % 9)) for i in range(300)] + [(900, None, None), (901, "u", "")]
     pages = spark.createDataFrame(rows, "page_id long, url string, html string").repartition(4)
-    folder = new_folder(spark, "warc-test")
+    folder = work_folder(spark, "warc-test")
     got = {r.page_id: r for r in read_archives(spark, folder, write_archives(pages, folder, least)).collect()}
     holder = {}
     for i, _, html in rows:
@@ -126,5 +126,5 @@ def test_archives_return_what_was_written(spark, least):
         assert (r.payload_bytes, r.payload_digest) == (len(payload), base64.b32encode(hashlib.sha1(payload).digest()).decode())
         assert (r.record_type, r.refers_to, r.html) == (("response", None, html or "") if own else ("revisit", holder[html or ""], None))
     assert len(got) == len(rows)
-    empty = new_folder(spark, "warc-test")
+    empty = work_folder(spark, "warc-test")
     assert read_archives(spark, empty, write_archives(pages.where(F.lit(False)), empty)).count() == 0
