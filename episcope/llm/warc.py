@@ -85,7 +85,7 @@ def write_archives(pages: DataFrame, folder: str, least_revisit_bytes: int = 0,
         store, root = fs.FileSystem.from_uri(folder)
         store.create_dir(root, recursive=True)
         shared = zstandard.ZstdCompressionDict(dictionary) if dictionary else None
-        compressor = zstandard.ZstdCompressor(level=6, dict_data=shared)
+        compressor = zstandard.ZstdCompressor(level=3, dict_data=shared)
         task, out, written, files = TaskContext.get(), None, 0, []
         for batch in batches:
             for page_id, url, html, refers_to in batch[["page_id", "url", "html", "refers_to"]].astype(object).itertuples(index=False):
