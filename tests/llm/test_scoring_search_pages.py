@@ -71,6 +71,17 @@ def test_leaks_are_found_verbatim_and_reworded(spark):
     assert leaked_items(docs.limit(0), benchmark).count() == 0 and leaked_items(docs, benchmark.limit(0)).count() == 0
 
 
+def test_verbatim_leaks_of_a_large_benchmark_are_all_found(spark):
+    rng = random.Random(6)
+    vocabulary = ["".join(rng.choices("abcdefghij", k=rng.randint(3, 8))) for _ in range(20_000)]
+    words = lambda n: " ".join(rng.choices(vocabulary, k=n))
+    items = [(i, words(rng.randint(15, 59))) for i in range(3000)]
+    rows = [(i, f"{words(rng.randint(1, 150))} {text} {words(rng.randint(1, 150))}") for i, text in items[::10]]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = leaked_items(docs, spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert sorted((r.doc_id, r.item_id) for r in found) == [(i, i) for i, _ in rows]
+
+
 def test_top_inner_products_match_brute_force(spark):
     rng = np.random.default_rng(2)
     vectors = rng.integers(-3, 4, (700, 6)).astype(float)
