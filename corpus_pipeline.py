@@ -19,8 +19,8 @@ from episcope.sources.storage import stored
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
-#: Shortest repeated string that is cut out: about fifty words less what their edges may lose.
-PASSAGE_BYTES = 300
+#: Shortest repeated passage that is cut out: over fifty words.
+PASSAGE_WORDS = 51
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -38,7 +38,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages out that occur more than once; every document stays."""
-    cleaned = repeats.remove_repeats(docs, PASSAGE_BYTES)
+    cleaned = repeats.remove_repeated_passages(docs, PASSAGE_WORDS)
     return cleaned.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 

@@ -1,4 +1,4 @@
-"""Find and remove byte strings that occur more than once in a corpus.
+"""Find and remove byte strings, or passages of so many words, that occur more than once in a corpus.
 
 The question is which suffixes agree in their first ``length`` bytes (a window). They are sorted
 by most-significant-digit passes that stop at that depth and never look at an unshared suffix
@@ -11,13 +11,16 @@ again:
    repeated window. A range whose whole string occurs again holds only repeated ones.
 3. What is left undecided, near the ends of repeated passages, is cut into finer ranges that are
    compared by longer digits, until the ranges are single windows.
+
+Passages counted in words are found the same way, in strings that hold a hash of each word.
 """
 
 from __future__ import annotations
 
 import functools
 import hashlib
-from collections.abc import Iterator
+import re
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -31,9 +34,20 @@ from episcope.sources.storage import stored
 DIGIT = 64
 _CHUNK = 1 << 20
 _STEPS = (32, 1)
+_WORD = re.compile(r"\S+")
+_WORD_BYTES = 8
 _RANGE = "array<struct<first:int,end:int,anchor:int,wanted:boolean>>"
 
 
+def _utf8(text: str | None) -> bytes:
+    return (text or "").encode("utf-8", "surrogatepass")
+
+
+def _word_hashes(text: str | None) -> bytes:
+    """``_WORD_BYTES`` per word; words are what white space separates."""
+    return b"".join([xxhash.xxh3_64_digest(_utf8(w)) for w in _WORD.findall(text or "")])
+
+
 @functools.cache
 def _hash_tables() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """A random 64-bit value per byte, and the powers of an odd base and of its inverse."""
@@ -102,14 +116,14 @@ def _finer_ranges(ranges: list, step: int) -> Iterator[tuple[int, int, int, bool
             yield max(first, nearest - step + 1), min(end, nearest + 1), anchor, nearest, wanted
 
 
-def _compared(texts: DataFrame, length: int, step: int | None) -> DataFrame:
+def _compared(texts: DataFrame, length: int, step: int | None, encode: Callable[[str | None], bytes]) -> DataFrame:
     """One row per range of windows: its place, its digit and its whole string, as hashes."""
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
             for row in batch.itertuples(index=False):
-                data = (row.text or "").encode("utf-8", "surrogatepass")
+                data = encode(row.text)
                 if step is None:
                     found = ((a, b, c, digit, True) for a, b, c, digit in anchored_ranges(data, length))
                 else:  # the bytes that all windows of the uncut range share
@@ -135,12 +149,19 @@ def _compared(texts: DataFrame, length: int, step: int | None) -> DataFrame:
     return texts.mapInPandas(compare, schema)
 
 
-def repeated_spans(docs: DataFrame, length: int, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def repeated_spans(
+    docs: DataFrame,
+    length: int,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    encode: Callable[[str | None], bytes] = _utf8,
+) -> DataFrame:
     """Byte ranges of each text that are covered by strings of ``length`` bytes occurring again.
 
     Columns: ``id``, ``text_hash`` (the text's xxhash64) and ``spans``, an array of
     (``first``, ``end``) that may overlap. Texts without such a string have no row. Strings may
-    repeat within a text and overlap each other, but never cross from one text to the next.
+    repeat within a text and overlap each other, but never cross from one text to the next. Bytes are
+    those that ``encode`` makes of a text.
     """
     if length < 2 * DIGIT:
         raise ValueError(f"length must be at least {2 * DIGIT} bytes")
@@ -149,7 +170,7 @@ def repeated_spans(docs: DataFrame, length: int, id_col: str = "doc_id", text_co
     )
     covered, todo = [], texts
     for step in (None, *_STEPS):
-        ranges = stored(_compared(todo, length, step), "ranges")
+        ranges = stored(_compared(todo, length, step, encode), "ranges")
         # An unwanted range stands for at least two equal ones that were decided earlier.
         weight = F.when(F.col("wanted"), 1).otherwise(2)
         # Written digits leave both sides of a join plain, so Spark can split a very common one.
@@ -194,9 +215,11 @@ def _kept(data: bytes, runs: list[tuple[int, int]]) -> bytes:
     return b"".join(data[a:b] for a, b in zip(starts, ends, strict=True))
 
 
-def _with_spans(docs: DataFrame, length: int, id_col: str, text_col: str) -> tuple[DataFrame, str]:
+def _with_spans(
+    docs: DataFrame, length: int, id_col: str, text_col: str, encode: Callable[[str | None], bytes] = _utf8
+) -> tuple[DataFrame, str]:
     digest, spans = (fresh_name(n, docs.columns) for n in ("text_hash", "spans"))
-    found = repeated_spans(docs, length, id_col, text_col).select(
+    found = repeated_spans(docs, length, id_col, text_col, encode).select(
         F.col("id").alias("span_id"), F.col("text_hash").alias("span_hash"), F.col("spans").alias("_found")
     )
     rows = docs.withColumn(digest, F.xxhash64(text_col))
@@ -244,3 +267,30 @@ def remove_repeats(docs: DataFrame, length: int, id_col: str = "doc_id", text_co
     rows, spans = _with_spans(docs, length, id_col, text_col)
     cleaned: Column = cut(F.col(text_col), F.col(spans))
     return rows.withColumn(text_col, cleaned).select(*docs.columns)
+
+
+def _without_words(text: str, runs: list[tuple[int, int]]) -> str:
+    """``text`` without the words whose hashes ``runs`` cover; a word covered in part stays."""
+    places = [m.span() for m in _WORD.finditer(text)]
+    kept, at = [], 0
+    for first, end in runs:
+        first, end = -(-first // _WORD_BYTES), end // _WORD_BYTES
+        kept.append(text[at : places[first][0]])
+        at = places[end - 1][1]
+    return "".join([*kept, text[at:]])
+
+
+def remove_repeated_passages(docs: DataFrame, words: int, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``docs`` with every passage of at least ``words`` words that occurs again cut out of its text.
+
+    Words are what white space separates, however long they are, and passages that differ only in
+    white space are equal. All other columns and null texts stay.
+    """
+
+    @F.pandas_udf("string")
+    def cut(texts: pd.Series, spans: pd.Series) -> pd.Series:
+        pairs = zip(texts, spans, strict=True)
+        return pd.Series([t if own is None or t is None else _without_words(t, _merged(own)) for t, own in pairs], dtype=object)
+
+    rows, spans = _with_spans(docs, words * _WORD_BYTES, id_col, text_col, _word_hashes)
+    return rows.withColumn(text_col, cut(F.col(text_col), F.col(spans))).select(*docs.columns)

@@ -12,7 +12,7 @@ from tokenizers import Tokenizer
 
 from episcope.llm.lengths import context_limits, length_histogram
 from episcope.llm.packing import pack_documents
-from episcope.llm.repeats import remove_repeats, repeat_report
+from episcope.llm.repeats import remove_repeated_passages, remove_repeats, repeat_report
 from episcope.llm.simhash import drop_near_duplicates, fingerprint, near_duplicate_groups
 
 DOCS = "doc_id long, text string, note string"
@@ -69,6 +69,21 @@ def test_repeats_are_cut_from_odd_rows(spark):
     assert repeat_report(docs.limit(0), 400).count() == 0
 
 
+def test_repeated_passages_are_counted_in_words(spark):
+    rng = random.Random(8)
+    words = lambda n, most=2: ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=rng.randint(1, most))) for _ in range(n)]
+    rows, expected = [(900, None, None), (901, "", None)], {900: None, 901: ""}
+    for i in range(40):
+        shared, cut = words(49 + i % 4, most=1 + i % 9), i % 4 > 1  # 49 to 52 words, some of one letter each
+        for key in (i, 100 + i):
+            before, after = [f"a{key}", *words(key % 7)], [f"b{key}", *words(key % 90)]
+            before.append(f"c{key}")
+            rows.append((key, " ".join(before) + " " + "\n ".join(shared) + " " + " ".join(after), None))
+            expected[key] = before + ([] if cut else shared) + after
+    cleaned = remove_repeated_passages(spark.createDataFrame(rows, DOCS), 51).collect()
+    assert {r.doc_id: r.text.split() if r.text else r.text for r in cleaned} == expected
+
+
 def slow_groups(prints: dict[int, int], most_bits: int) -> dict[int, int]:
     group = {i: i for i in prints}
     changed = True
