@@ -122,6 +122,17 @@ def test_text_that_a_host_repeats_is_boilerplate(spark):
     assert texts == [*((i, t, len(t)) for i, t in enumerate(own)), (7, shared, len(shared)), (8, "", 0), (8, "x", 1)]
 
 
+def test_copies_and_quotations_are_no_boilerplate(spark):
+    story = "this whole story stands under two tracking links of the same site"
+    quote = "a quotation of more than eight words that two pages share"
+    rows = [(i, f"http://a.org/?from={i}", f"<h2>Summary</h2><p>{story}</p>") for i in range(4)]
+    rows += [(10 + i, f"http://a.org/{i}", f"<p>{quote}</p><p>what page {i} says about it is its own</p>") for i in range(2)]
+    rows += [(20 + i, url, f"<p>{quote}</p><p>number {i}</p>") for i, url in enumerate([None, "::", None, None])]
+    got = main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    expected = {i: "\n\n".join(text_blocks(html)[0]) for i, _, html in rows}
+    assert len(got) == len(rows) and {r.page_id: r.text for r in got} == expected
+
+
 @pytest.mark.parametrize("least", [0, 5])
 def test_archives_return_what_was_written(spark, least):
     rows = [(i, f"http://a.org/{i}\n", f"<p>page {i % 40} é</p>" * (i % 9)) for i in range(300)] + [(900, None, None), (901, "u", "")]
