@@ -6,7 +6,7 @@ down, answer every question about a limit without touching the documents again.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame, Window
@@ -85,3 +85,30 @@ def context_limits(histogram: DataFrame, width: int = 4096) -> DataFrame:
         (F.col("total_tokens") - F.col("longer_tokens") + F.col("tokens") * F.col("longer")).alias("kept_tokens"),
         "total_tokens",
     )
+
+
+def at_limits(table: DataFrame, limits: Iterable[int]) -> DataFrame:
+    """What each of ``limits`` means, whether or not a document has that length.
+
+    ``table`` is the result of ``context_limits``. A limit is answered from the row of the largest
+    length not above it; below the shortest document, every document is truncated. Columns:
+    ``context_limit``, ``fitting``, ``longer``, ``quantile``, ``kept_tokens``, ``total_tokens``.
+    An empty table gives no rows.
+    """
+    wanted = table.sparkSession.createDataFrame([(n,) for n in sorted(set(limits))], "context_limit long")
+    below = F.when(F.col("tokens") <= F.col("context_limit"), F.col("tokens"))
+    rows = table.crossJoin(F.broadcast(wanted)).groupBy("context_limit").agg(
+        F.max_by(F.struct("tokens", "fitting", "kept_tokens"), below).alias("row"),
+        F.max(F.col("fitting") + F.col("longer")).alias("documents"),
+        F.max("total_tokens").alias("total_tokens"),
+    )
+    value = lambda name: F.coalesce(F.col(f"row.{name}"), F.lit(0))
+    longer = F.col("documents") - value("fitting")
+    return rows.select(
+        "context_limit",
+        value("fitting").alias("fitting"),
+        longer.alias("longer"),
+        (value("fitting") / F.col("documents")).alias("quantile"),
+        (value("kept_tokens") + (F.col("context_limit") - value("tokens")) * longer).alias("kept_tokens"),
+        "total_tokens",
+    )

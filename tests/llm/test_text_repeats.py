@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from episcope.llm.lengths import context_limits, length_histogram
+from episcope.llm.lengths import at_limits, context_limits, length_histogram
 from episcope.llm.packing import pack_documents
 from episcope.llm.repeats import remove_repeated_passages, remove_repeats, repeat_report
 from episcope.llm.simhash import drop_near_duplicates, fingerprint, near_duplicate_groups
@@ -153,3 +153,14 @@ def test_context_limits_match_direct_counts(spark):
         assert r.fitting == sum(n <= r.tokens for n in lengths) == len(lengths) - r.longer
         assert r.kept_tokens == sum(min(n, r.tokens) for n in lengths)
         assert r.total_tokens == sum(lengths) and r.quantile == pytest.approx(r.fitting / len(lengths))
+
+
+def test_any_context_limit_has_an_answer(spark):
+    lengths = [3, 3, 10, 500, 5000]
+    histogram = spark.createDataFrame(sorted(Counter(lengths).items()), "tokens long, documents long")
+    table = context_limits(histogram, width=64)
+    got = {r.context_limit: tuple(r)[1:] for r in at_limits(table, [1, 3, 2048, 4096, 9000]).collect()}
+    for limit in (1, 3, 2048, 4096, 9000):
+        fitting = sum(n <= limit for n in lengths)
+        assert got[limit] == (fitting, 5 - fitting, fitting / 5, sum(min(n, limit) for n in lengths), sum(lengths))
+    assert at_limits(table.limit(0), [2048]).count() == 0
