@@ -59,14 +59,22 @@ def read_field_files(spark: SparkSession, path: str, line_sep: str = "\n", most_
 
     Files may order their columns differently, lack some or have extra ones. A header is the row
     that names the ingest id and the case count. Quoted text may hold line breaks, quotes and white
-    space, and comes back unchanged; files with a line end of their own need ``line_sep``.
+    space, and comes back unchanged; files with a line end of their own need ``line_sep``. A file
+    without a header, or with more than ``most_columns`` columns, is an error that names the file.
     """
-    names = [f"c{i}" for i in range(most_columns)]
+    names = [f"c{i}" for i in range(most_columns + 1)]
     reader = spark.read.schema(", ".join(f"{n} string" for n in names))
     reader = reader.options(multiLine=True, escape='"', lineSep=line_sep, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
     rows = reader.csv(path).select(F.array(*names).alias("row"), F.col("_metadata.file_path").alias("file"))
     is_header = F.array_contains("row", "record_id") & F.array_contains("row", "Cases")
     headers = rows.where(is_header).select("file", F.col("row").alias("header")).distinct()
-    rows = rows.where(~F.coalesce(is_header, F.lit(False))).join(broadcast_summary(headers), "file")
+    rows = rows.where(~F.coalesce(is_header, F.lit(False))).join(broadcast_summary(headers), "file", "left")
+    fail = lambda why: F.raise_error(F.concat(F.lit(f"{why}: "), "file")).cast("boolean")
+    too_wide = F.get("row", F.lit(most_columns)).isNotNull() | F.get("header", F.lit(most_columns)).isNotNull()
+    rows = rows.where(
+        F.when(F.col("header").isNull(), fail("no header with record_id and Cases"))
+        .when(too_wide, fail(f"more than {most_columns} columns"))
+        .otherwise(True)
+    )
     cell = lambda name: F.get("row", (F.array_position("header", name) - 1).cast("int"))
     return rows.select(*[cell(f.name).try_cast(f.dataType).alias(f.name) for f in RAW_REPORTS.fields])

@@ -1,14 +1,17 @@
 """Streaming restarts and the processed-table round trip."""
 
 import os
+import tempfile
+from pathlib import Path
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from conftest import data_root
 from episcope.plans.cleaning import processed_frame
 from episcope.sources.reports import read_processed, type_reports, write_processed
-from episcope.sources.tables import read_table
+from episcope.sources.tables import read_field_files, read_table
 from episcope.streaming.reports import read_totals, run_ingest_stream, run_monthly_totals_stream
 
 
@@ -49,3 +52,16 @@ def test_processed_table_round_trips_through_csv(spark, fresh_dir):
     assert [(f.name, f.dataType) for f in back.schema] == [(f.name, f.dataType) for f in processed.schema]
     assert back.count() == processed.count()
     assert back.exceptAll(processed).count() == 0
+
+
+@pytest.mark.parametrize(
+    ("text", "error"),
+    [("record_id,State\n1,Goa\n", "no header"), ("record_id,Cases,a,b\n1,2,3,4\n", "more than 3 columns")],
+)
+def test_field_files_that_cannot_be_read_whole_are_named(spark, text, error):
+    folder = Path(tempfile.mkdtemp(prefix="episcope-field-"))
+    (folder / "good.csv").write_text("Cases,record_id\n5,7\n")
+    assert [(r.record_id, r.Cases) for r in read_field_files(spark, str(folder), most_columns=3).collect()] == [(7, "5")]
+    (folder / "bad.csv").write_text(text)
+    with pytest.raises(Exception, match=f"{error}.*bad.csv"):
+        read_field_files(spark, str(folder), most_columns=3).collect()
