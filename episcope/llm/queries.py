@@ -11,7 +11,21 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from episcope.llm import contamination, lengths, packing, page_text, quality, repeats, simhash, topk, toxicity, warc
+from episcope.llm import (
+    contamination,
+    divergence,
+    filters,
+    lengths,
+    packing,
+    page_text,
+    quality,
+    repeats,
+    simhash,
+    topk,
+    toxicity,
+    vector_copies,
+    warc,
+)
 from episcope.sources.storage import work_folder
 
 REPEATED_BYTES = 400
@@ -93,3 +107,19 @@ def context_limits(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """What removing every repeated string of 400 bytes does to each document."""
     return repeats.repeat_report(_table(spark, data_dir, "documents"), REPEATED_BYTES)
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five document filters remove per language, in every order they can run in."""
+    failed = filters.failed_filters(_table(spark, data_dir, "documents"), _table(spark, data_dir, "labels"))
+    return filters.interaction_audit(failed)
+
+
+def embedding_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Near-equal embeddings of one label: number of links and group of every vector."""
+    return vector_copies.near_equal_groups(_table(spark, data_dir, "embeddings"), cosine=0.93)
+
+
+def source_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each source's vocabulary lies from the other sources of its language, and why."""
+    return divergence.source_divergence(_table(spark, data_dir, "documents"))
