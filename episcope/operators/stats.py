@@ -27,7 +27,7 @@ MATRIX_VARIABLES = (
 TREND_VARIABLES = ("temp_celsius", "rainfall_mm")
 
 
-def _pair_aggs(y: str, x: str, tag: str) -> list[Column]:
+def pair_sums(y: str, x: str, tag: str) -> list[Column]:
     """Count and centred sums of squares over the rows where both y and x are present."""
     return [
         F.regr_count(F.col(y), F.col(x)).alias(f"{tag}__n"),
@@ -37,7 +37,7 @@ def _pair_aggs(y: str, x: str, tag: str) -> list[Column]:
     ]
 
 
-def _pearson(tag: str) -> Column:
+def pearson(tag: str) -> Column:
     """r from the pair sums, clamped to [-1, 1]; NULL when n < 2 or a side is constant."""
     n, sxx, syy, sxy = (F.col(f"{tag}__{s}") for s in ("n", "sxx", "syy", "sxy"))
     r = F.try_divide(sxy, F.sqrt(sxx * syy))
@@ -63,11 +63,11 @@ def t_test_p_value(r: Column, n: Column) -> Column:
 
 def climate_correlation(processed: DataFrame, y: str = "cases", variables=CLIMATE_VARIABLES, alpha=0.05):
     """Pearson r and p of ``y`` against each variable over complete pairs, 4 dp, and significance."""
-    wide = processed.agg(*[a for i, v in enumerate(variables) for a in _pair_aggs(y, v, f"v{i}")])
+    wide = processed.agg(*[a for i, v in enumerate(variables) for a in pair_sums(y, v, f"v{i}")])
     rows = []
     for i, v in enumerate(variables):
         tag = f"v{i}"
-        r = _pearson(tag)
+        r = pearson(tag)
         n = F.col(f"{tag}__n").cast("bigint")
         p = t_test_p_value(r, n)
         rows.append(
@@ -85,13 +85,13 @@ def climate_correlation(processed: DataFrame, y: str = "cases", variables=CLIMAT
 def correlation_matrix(processed: DataFrame, variables=MATRIX_VARIABLES) -> DataFrame:
     """Pairwise-complete Pearson r for every pair (var_a, var_b) with var_b listed before var_a."""
     pairs = [(a, b) for i, a in enumerate(variables) for b in variables[:i]]
-    wide = processed.agg(*[x for k, (a, b) in enumerate(pairs) for x in _pair_aggs(a, b, f"p{k}")])
+    wide = processed.agg(*[x for k, (a, b) in enumerate(pairs) for x in pair_sums(a, b, f"p{k}")])
     rows = [
         F.struct(
             F.lit(a).alias("var_a"),
             F.lit(b).alias("var_b"),
             F.col(f"p{k}__n").cast("bigint").alias("n"),
-            _pearson(f"p{k}").alias("correlation"),
+            pearson(f"p{k}").alias("correlation"),
         )
         for k, (a, b) in enumerate(pairs)
     ]

@@ -18,6 +18,7 @@ from episcope.operators import stats as S
 from episcope.operators import summaries as M
 from episcope.operators.clean import filter_state
 from episcope.operators.joins import broadcast_summary
+from episcope.operators.places import valid_place
 from episcope.plans.cleaning import (
     CENSUS_DENSITY_SQL,
     CURATED_REPORTS_SQL,
@@ -231,10 +232,8 @@ def outbreak_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     Reports within 100 km and 28 days of each other are linked, and links chain.
     """
     places = filter_state(typed_reports(spark, data_dir), TARGET_STATE).select("record_id", "latitude", "longitude")
-    nowhere = (F.col("latitude") == 0) & (F.col("longitude") == 0)
-    valid = F.col("latitude").between(-90, 90) & F.col("longitude").between(-180, 180) & ~nowhere
     surges = detect_surges(spark, data_dir).where("disease is not null and date is not null").drop("surge")
-    clustered = O.space_time_clusters(surges.join(places.where(valid), "record_id"))
+    clustered = O.space_time_clusters(surges.join(places.where(valid_place()), "record_id"))
     return (
         clustered.groupBy("cluster_id")
         .agg(

@@ -107,6 +107,14 @@ CENSUS = _struct(("district", S), ("population", L), ("area_sq_km", L))
 DISTRICT_ALIASES = _struct(("alias", S), ("district", S))
 ALLOWED_DISTRICTS = _struct(("district", S))
 SURGE_SCORES = _struct(("record_id", L), ("label", I), ("score", D))
+CLIMATE_READINGS = _struct(
+    ("reading_id", L),
+    ("district", S),
+    ("measured_at", T.TimestampType()),
+    ("temp_kelvin", D),
+    ("rainfall_mm", D),
+    ("humidity_pct", D),
+)
 
 TABLES = {
     "outbreak_reports": RAW_REPORTS,
@@ -114,4 +122,5 @@ TABLES = {
     "district_aliases": DISTRICT_ALIASES,
     "allowed_districts": ALLOWED_DISTRICTS,
     "surge_scores": SURGE_SCORES,
+    "climate_readings": CLIMATE_READINGS,
 }

@@ -15,6 +15,7 @@ TABLES = (
     "district_aliases",
     "allowed_districts",
     "surge_scores",
+    "climate_readings",
 )
 
 
