@@ -103,62 +103,44 @@ def add_quarter(df: DataFrame) -> DataFrame:
     return df.withColumn("quarter", (F.floor((F.col("mon") - 1) / 3) + 1).cast("int"))
 
 
-def series_positions(df: DataFrame, keys=SERIES_KEYS) -> DataFrame:
-    """Add ``_pos``: the 1-based place of each report in its series, ordered by year, month,
-    day (NULLs last) and ingest id. Rows with a NULL series key are dropped.
-
-    No task sees a whole series: report counts per (series, month) form a small table whose
-    running sums give each month's offset, and reports are numbered within their month only.
-    """
-    keys = list(keys)
-    rows = df.where(_all_present(keys))
-    month_order = (F.col("year").asc_nulls_last(), F.col("mon").asc_nulls_last())
-    earlier = Window.partitionBy(*keys).orderBy(*month_order).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (
-        rows.groupBy(*keys, "year", "mon")
-        .agg(F.count(F.lit(1)).alias("_n"))
-        .select(
-            *[F.col(c).alias(f"_m_{c}") for c in (*keys, "year", "mon")],
-            F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"),
-        )
-    )
-    match = reduce(
-        lambda a, b: a & b,
-        [F.col(k) == F.col(f"_m_{k}") for k in keys]
-        + [F.col(c).eqNullSafe(F.col(f"_m_{c}")) for c in ("year", "mon")],
-    )
-    within = Window.partitionBy(*keys, "year", "mon").orderBy(F.col("day").asc_nulls_last(), "record_id")
-    return (
-        rows.join(broadcast_summary(offsets), match)
-        .withColumn("_pos", F.col("_offset") + F.row_number().over(within))
-        .select(*df.columns, "_pos")
-    )
-
-
 def rolling_case_mean(df: DataFrame, rows: int = 4, keys=SERIES_KEYS) -> DataFrame:
-    """``cases_4wk_avg``: mean of non-NULL cases over this report and the previous ``rows - 1``
+    """``cases_4wk_avg``: mean of non-NULL cases over this report and the previous ``rows - 1`` (1 or more)
     of its series, rounded half to even to 2 dp. The frame counts reports, not weeks; NULL for
-    rows with a NULL series key.
+    rows with a NULL series key. Reports follow each other by year, month, day (NULLs last) and
+    ingest id.
 
-    Each report's cases are sent to its own and the next ``rows - 1`` positions and summed per
-    (series, position), a shuffle keyed by position, so a very large series is spread over many
-    tasks instead of one window partition. ``df`` is written first, as several steps read it.
+    Reports are shuffled once, by series and month, so a very large series is spread over its
+    months. The first reports of a month also need the last ones of earlier months; those come from
+    a small table with the last ``rows - 1`` reports of every month.
     """
-    keys = list(keys)
-    df = stored(df, "reports")
-    placed = series_positions(df, keys)
-    spread = placed.select(
-        *keys,
-        "cases",
-        F.explode(F.sequence(F.col("_pos"), F.col("_pos") + F.lit(rows - 1))).alias("_pos"),
-    )
-    sums = spread.groupBy(*keys, "_pos").agg(
-        F.sum("cases").alias("_sum"), F.count("cases").alias("_count")
+    keys, earlier = list(keys), rows - 1
+    month = [*keys, "year", "mon"]
+    keyed = _all_present(keys)
+    # Reports without a series are no series together: each stands alone.
+    within = Window.partitionBy(*month, F.when(~keyed, F.col("record_id"))).orderBy(F.col("day").asc_nulls_last(), "record_id")
+    frame = within.rowsBetween(-earlier, 0)
+    placed = df.withColumns(
+        {
+            "_place": F.row_number().over(within),
+            "_last": F.lead("record_id", earlier).over(within).isNull() & keyed,
+            "_sum": F.coalesce(F.sum("cases").over(frame), F.lit(0.0)),
+            "_count": F.count("cases").over(frame),
+        }
     )
-    mean = F.when(F.col("_count") > 0, rnd(F.col("_sum") / F.col("_count"), 2))
-    keyed = placed.join(sums, [*keys, "_pos"], "left").select(*df.columns, mean.alias("cases_4wk_avg"))
-    unkeyed = df.where(~_all_present(keys)).withColumn("cases_4wk_avg", F.lit(None).cast("double"))
-    return keyed.unionByName(unkeyed)
+    placed = stored(placed, "reports")
+
+    final = lambda reports, n: F.slice(reports, F.greatest(F.lit(1), F.size(reports) - n + 1), F.greatest(F.lit(0), n))
+    months = placed.where("_last").groupBy(*month).agg(F.sort_array(F.collect_list(F.struct("_place", "cases"))).alias("_own"))
+    by_month = Window.partitionBy(*keys).orderBy(F.col("year").asc_nulls_last(), F.col("mon").asc_nulls_last())
+    none = F.slice("_own", 1, 0)
+    before = F.concat(*[F.coalesce(F.lag("_own", i).over(by_month), none) for i in range(earlier, 0, -1)])
+    months = months.select(*[F.col(c).alias(f"_m_{c}") for c in month], final(before, F.lit(earlier)).alias("_before")).where(F.size("_before") > 0)
+    match = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(f"_m_{c}")) for c in month])
+    joined = placed.join(broadcast_summary(months), match & (F.col("_place") <= earlier), "left")
+    missing = F.transform(F.coalesce(final(F.col("_before"), rows - F.col("_place")), F.array()), lambda r: r["cases"])
+    total = F.aggregate(missing, F.col("_sum"), lambda total, x: total + F.coalesce(x, F.lit(0.0)))
+    count = F.col("_count") + F.size(F.filter(missing, lambda x: x.isNotNull()))
+    return joined.select(*df.columns, F.when(keyed & (count > 0), rnd(total / count, 2)).alias("cases_4wk_avg"))
 
 
 def cases_per_100k(df: DataFrame) -> DataFrame:

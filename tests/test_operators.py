@@ -1,6 +1,7 @@
 """Edge cases of individual operators, on small rows built in each test."""
 
 import math
+import random
 
 import numpy as np
 import pytest
@@ -128,3 +129,20 @@ def test_smote_balances_with_points_between_parents(spark):
         assert min(a, b) - 1e-9 <= r["features"][0] <= max(a, b) + 1e-9
         assert abs(a - b) <= 5 and r["origin_id"] != r["neighbour_id"]
     assert math.isfinite(sum(r["features"][0] for r in out.collect()))
+
+
+def test_rolling_mean_reaches_back_over_sparse_months(spark):
+    # Made-up reports: months with one report, missing counts, dates and keys.
+    rng = random.Random(4)
+    pick = lambda *values: rng.choice(values)
+    rows = [(i, pick("a", "b", None), pick("x", "x", None), pick(2020, 2021, None), pick(1, 2, 5, 13, None), pick(1, 9, None), pick(1.0, 2.5, 40.0, None)) for i in range(300)]
+    table = spark.createDataFrame(rows, "record_id long, district string, disease string, year int, mon int, day int, cases double")
+    got = {r.record_id: r.cases_4wk_avg for r in rolling_case_mean(table).collect()}
+    last = lambda x: (x is None, x or 0)
+    want = {}
+    for key in {(r[1], r[2]) for r in rows}:
+        own = sorted((r for r in rows if (r[1], r[2]) == key), key=lambda r: (*map(last, r[3:6]), r[0]))
+        for i, r in enumerate(own):
+            known = [x[6] for x in own[max(0, i - 3) : i + 1] if x[6] is not None]
+            want[r[0]] = None if None in key or not known else round(sum(known) / len(known) * 100) / 100
+    assert got == pytest.approx(want)
