@@ -1,12 +1,12 @@
 """Find benchmark items that leaked into documents, also when they were reworded.
 
 Benchmark passages are embedded by latent semantic analysis: TF-IDF vectors over hashed words,
-weighted by counts over all documents, and projected on their singular vectors. The benchmark is
-split into blocks with singular vectors of their own. A block has no more passages than its space
-has dimensions, so a benchmark of any size keeps the whole weight of each passage. Every passage of
-every document is projected the same way; those close to a benchmark passage by cosine are then
-compared word by word. An item counts as leaked if enough of its words appear in order, and enough
-of its answer does too.
+weighted by counts over all documents, and projected on the leading singular vectors of all
+passages, which a randomised SVD finds in a few distributed passes. Every passage of every document
+is projected the same way. Directions are compared within the latent space, so neither what the
+projection leaves out nor foreign words around a leak count against it. Passages close to one of
+the benchmark are then compared word by word. An item counts as leaked if enough of its words
+appear in order, and enough of its answer does too.
 """
 
 from __future__ import annotations
@@ -28,7 +28,6 @@ from episcope.llm.work import fresh_name
 FEATURES = 1 << 18
 BLOCK = 16  # words; a passage is two neighbouring blocks
 COMMON = 1 / 200
-BLOCKS_HELD = 64
 TEXTS_AT_ONCE = 1 << 24  # characters
 _SENTENCE_END = re.compile(r"(?<=[.?!:])\s+")
 _SLICE = 1 << 20
@@ -110,6 +109,61 @@ def _windows(codes: np.ndarray) -> Iterator[np.ndarray]:
         yield codes[start : start + 2 * BLOCK]
 
 
+def _unit_rows(text: str, weights: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    for window in _windows(word_codes(text)):
+        used, times = np.unique(features_of(window), return_counts=True)
+        values = times * weights[used]
+        if norm := math.sqrt(float(values @ values)):
+            yield used, values / norm
+
+
+def latent_rank(items: float) -> int:
+    """Dimensions that keep chance cosines low and still separate this many items."""
+    return 128 + int(4 * math.sqrt(items))
+
+
+def singular_vectors(items: DataFrame, weights: np.ndarray, rank: int, passes: int = 2) -> tuple[np.ndarray, np.ndarray]:
+    """Features used by ``items`` (``text``) and their rows in the leading right singular vectors.
+
+    Randomised subspace iteration: each pass multiplies the TF-IDF matrix and its transpose with
+    the current basis, partition by partition. The basis has a row per word that occurs in
+    ``items``, ``FEATURES`` at most, and only its sums reach the driver.
+    """
+
+    def features(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            found = [features_of(word_codes(t)) for t in batch["text"]]
+            yield pd.DataFrame({"feature": np.unique(np.concatenate(found))})
+
+    found = items.select("text").mapInPandas(features, "feature int").distinct().toArrow()
+    used = np.sort(found["feature"].to_numpy().astype(np.int64))
+    rank = min(rank, len(used))
+    basis = np.random.default_rng(3).standard_normal((len(used), rank)).astype(np.float32)
+    for _ in range(passes if rank else 0):
+
+        def multiply(batches: Iterator[pd.DataFrame], basis: np.ndarray = basis) -> Iterator[pd.DataFrame]:
+            total, seen = np.zeros(basis.shape), np.zeros(len(basis), bool)
+            for batch in batches:
+                for text in batch["text"]:
+                    for own, values in _unit_rows(text, weights):
+                        at = np.searchsorted(used, own)
+                        total[at] += np.outer(values, values @ basis[at])
+                        seen[at] = True
+            at = np.flatnonzero(seen)
+            yield pd.DataFrame({"row": np.repeat(at, rank), "k": np.tile(np.arange(rank), len(at)), "v": total[at].ravel()})
+
+        product = items.select("text").mapInPandas(multiply, "row int, k int, v double")
+        sums = product.groupBy("row", "k").agg(F.sum("v").alias("v")).toArrow()
+        dense = np.zeros(basis.shape)
+        dense[sums["row"].to_numpy(), sums["k"].to_numpy()] = sums["v"].to_numpy()
+        basis = np.linalg.qr(dense)[0].astype(np.float32)
+    return used, basis
+
+
+def _unit(rows: np.ndarray) -> np.ndarray:
+    return rows / np.maximum(np.linalg.norm(rows, axis=1), 1e-9)[:, None]
+
+
 def in_order(wanted: np.ndarray, found: list[int]) -> float:
     """Share of ``wanted`` in its longest common subsequence with ``found``."""
     places: dict[int, int] = {}
@@ -123,36 +177,21 @@ def in_order(wanted: np.ndarray, found: list[int]) -> float:
     return (full & ~row).bit_count() / len(wanted)
 
 
-class LatentBlock:
-    """Singular vectors of some benchmark passages, and the passages as unit vectors among them."""
-
-    def __init__(self, passages: list[np.ndarray], weights: np.ndarray) -> None:
-        features = [features_of(p) for p in passages]
-        used = np.unique(np.concatenate(features))
-        rows = np.zeros((len(passages), len(used)))
-        for row, own in zip(rows, features, strict=True):
-            np.add.at(row, np.searchsorted(used, own), weights[own])
-        rows /= np.maximum(np.linalg.norm(rows, axis=1), 1e-9)[:, None]
-        left, sizes, right = np.linalg.svd(rows, full_matrices=False)
-        self.latent = (left * sizes).astype(np.float32)
-        # A last vector of zeros stands for every word that these passages lack.
-        self.vectors = np.append(right.T, np.zeros((1, len(sizes))), axis=0).astype(np.float32)
-        self.row_of = np.full(FEATURES + 1, len(used), np.int32)
-        self.row_of[used] = np.arange(len(used))
-        self.squares = np.zeros(FEATURES + 1, np.float32)
-        self.squares[used] = np.square(weights[used])
-
-
 @dataclass
 class LeakIndex:
-    """Benchmark items in latent spaces, with the words that confirm a match."""
+    """Benchmark items in the latent space, with the words that confirm a match.
+
+    ``vectors`` holds a row of the singular vectors for every feature of ``used``.
+    """
 
     weights: np.ndarray
-    rank: int = 192
+    used: np.ndarray
+    vectors: np.ndarray
     item_ids: list[int] = field(default_factory=list)
     words: list[np.ndarray] = field(default_factory=list)
     answers: list[np.ndarray] = field(default_factory=list)
-    least_cosine: float = 0.4
+    least_known: float = 0.16
+    least_cosine: float = 0.5
     least_in_order: float = 0.6
     least_answer: float = 0.5
 
@@ -166,54 +205,57 @@ class LeakIndex:
             self.answers.append(answer[-1] if answer else words)
 
     def __post_init__(self) -> None:
-        """A last feature without weight stands for what lies beyond the end of a text."""
+        """A last feature without weight stands for what lies beyond the end of a text, a last vector
+        of zeros for every word that no item has."""
         self._weight = np.append(self.weights, np.float32(0))
-        self._blocks: dict[int, LatentBlock] = {}
+        self._vectors = np.append(self.vectors, np.zeros((1, self.vectors.shape[1]), np.float32), axis=0)
+        self._row_of = np.full(FEATURES + 1, len(self.used), np.int32)
+        self._row_of[self.used] = np.arange(len(self.used))
+
+    def _latent(self, features: np.ndarray) -> np.ndarray:
+        """Sums of the weighted vectors of every row of ``features``."""
+        return np.matmul(self._weight[features][:, None, :], self._vectors[self._row_of[features]])[:, 0]
 
     @functools.cached_property
-    def owners(self) -> np.ndarray:
-        """The item of each passage, and the number of the passage in it."""
-        return np.array([(i, n) for i, words in enumerate(self.words) for n, _ in enumerate(_windows(words))]).reshape(-1, 2)
-
-    def _block(self, first: int) -> LatentBlock:
-        """The block of passages from ``first`` on; only ``BLOCKS_HELD`` of them stay in memory."""
-        if first in self._blocks:
-            return self._blocks[first]
-        owners = self.owners[first : first + self.rank]
-        passages = {i: list(_windows(self.words[i])) for i in np.unique(owners[:, 0])}
-        block = LatentBlock([passages[i][n] for i, n in owners], self.weights)
-        if len(self._blocks) < BLOCKS_HELD:
-            self._blocks[first] = block
-        return block
+    def passages(self) -> tuple[np.ndarray, np.ndarray]:
+        """Latent unit vectors of all item passages, and the item of each."""
+        windows = [(i, features_of(w)) for i, words in enumerate(self.words) for w in _windows(words)]
+        grid = np.full((len(windows), 2 * BLOCK), FEATURES, np.int64)
+        for row, (_, own) in zip(grid, windows, strict=True):
+            row[: len(own)] = own
+        parts = [self._latent(some) for some in np.array_split(grid, len(grid) // 256 + 1)]
+        return _unit(np.concatenate(parts)), np.array([i for i, _ in windows], np.int64)
 
     def leaks(self, texts: Iterable[str | None]) -> list[list[tuple[int, float, float, float]]]:
         """Items found in each text: id, cosine, share of words and of answer words in order."""
         codes = [word_codes(t) for t in texts]
         best: list[dict[int, float]] = [{} for _ in codes]
         where: list[dict[int, set[int]]] = [{} for _ in codes]
+        if not codes or not self.item_ids:
+            return [[] for _ in codes]
         # All texts in one grid of word blocks, with an empty block after each text.
         ends = np.cumsum([-(-len(c) // BLOCK) + 1 for c in codes], dtype=np.int64)
-        grid = np.full((int(ends[-1]) if codes else 0, BLOCK), FEATURES, np.int32)
+        grid = np.full((int(ends[-1]), BLOCK), FEATURES, np.int32)
         starts = np.append(0, ends)
         for start, own in zip(starts.tolist(), codes, strict=False):
             grid.reshape(-1)[start * BLOCK : start * BLOCK + len(own)] = features_of(own)
         pair = lambda per_block: per_block + np.append(per_block[1:], np.float32(0))
-        norms = pair(np.square(self._weight)[grid].sum(axis=1))
+        squares = np.square(self._weight)
+        norms = pair(squares[grid].sum(axis=1))
         norms[ends - 1] = 0  # what begins at an empty block is no passage
-        for first in range(0, len(self.owners) if len(grid) else 0, self.rank):
-            block = self._block(first)
-            # Most passages end here: with less weight in known words no cosine gets that high.
-            known = pair(block.squares[grid].sum(axis=1))
-            near = np.flatnonzero((known >= self.least_cosine**2 * norms) & (norms > 0))
-            for some in np.array_split(near, len(near) // 256 + 1):
-                own = np.union1d(some, some + 1)  # neighbouring passages share a word block
-                vectors = np.matmul(self._weight[grid[own]][:, None, :], block.vectors[block.row_of[grid[own]]])[:, 0]
-                at = np.searchsorted(own, some)
-                cosines = ((vectors[at] + vectors[at + 1]) @ block.latent.T) / np.sqrt(norms[some])[:, None]
-                for i, p in np.argwhere(cosines >= self.least_cosine).tolist():
-                    item, text = int(self.owners[first + p, 0]), int(np.searchsorted(ends, some[i], "right"))
-                    best[text][item] = max(best[text].get(item, 0.0), min(1.0, float(cosines[i, p])))
-                    where[text].setdefault(item, set()).add(int(some[i] - starts[text]))
+        squares[self._row_of == len(self.used)] = 0
+        known = pair(squares[grid].sum(axis=1))
+        # Most passages end here: too little of their weight lies in words that any item has.
+        near = np.flatnonzero((known >= self.least_known * norms) & (norms > 0))
+        latent, owner = self.passages
+        for some in np.array_split(near, len(near) // 256 + 1):
+            own = np.union1d(some, some + 1)  # neighbouring passages share a word block
+            vectors, at = self._latent(grid[own]), np.searchsorted(own, some)
+            cosines = _unit(vectors[at] + vectors[at + 1]) @ latent.T
+            for i, p in np.argwhere(cosines >= self.least_cosine).tolist():
+                item, text = int(owner[p]), int(np.searchsorted(ends, some[i], "right"))
+                best[text][item] = max(best[text].get(item, 0.0), min(1.0, float(cosines[i, p])))
+                where[text].setdefault(item, set()).add(int(some[i] - starts[text]))
         return [self._confirmed(*found) for found in zip(codes, best, where, strict=True)]
 
     def _confirmed(self, codes: np.ndarray, best: dict[int, float], where: dict[int, set[int]]) -> list[tuple[int, float, float, float]]:
@@ -249,23 +291,24 @@ def leak_column(
     text_col: str = "text",
     item_id_col: str = "item_id",
     item_text_col: str = "text",
-    rank: int = 192,
-    items_at_once: int = 20_000,
+    items_at_once: int = 10_000,
 ) -> Column:
     """Leaked items of each text, as an array of structs (see ``LEAK``); empty if clean.
 
     The benchmark is a query set: it is sent out in parts of ``items_at_once`` items, each small
-    enough for every task to hold, and searched by ``rank`` passages at a time. Items without words match nothing; null and empty texts are clean.
+    enough for every task to hold. The rank of the latent space grows with the root of the number of
+    items. Items without words match nothing; null and empty texts are clean.
     """
     spark = docs.sparkSession
     weights = feature_weights(docs, text_col)
     items = benchmark.select(F.col(item_id_col).cast("long").alias("item_id"), F.col(item_text_col).alias("text"))
     items = items.where("text is not null")
-    blocks = max(1, math.ceil(items.count() / items_at_once))
+    count = items.count()
+    blocks = max(1, math.ceil(count / items_at_once))
     found = []
     for block in range(blocks):
-        index = LeakIndex(weights, rank)
         own = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block)
+        index = LeakIndex(weights, *singular_vectors(own, weights, latent_rank(count / blocks)))
         for row in own.orderBy("item_id", "text").toLocalIterator():
             index.add(row["item_id"], row["text"])
         found.append(_search(spark.sparkContext.broadcast(index))(F.col(text_col)))

@@ -82,6 +82,19 @@ def test_verbatim_leaks_of_a_large_benchmark_are_all_found(spark):
     assert sorted((r.doc_id, r.item_id) for r in found) == [(i, i) for i, _ in rows]
 
 
+def test_reworded_leaks_among_foreign_words_are_found(spark):
+    # Made-up items of 16 words; each leak keeps 10 of them, between words that no item has.
+    rng = random.Random(8)
+    word = lambda: "".join(rng.choices("abcdefghij", k=8))
+    items = [(i, " ".join(word() for _ in range(16))) for i in range(400)]
+    rows = []
+    for i, text in items[:60]:
+        own = [w if j % 3 else word() for j, w in enumerate(text.split())]
+        rows.append((i, " ".join([*(word() for _ in range(24)), *own, *(word() for _ in range(24))])))
+    docs, benchmark = spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string")
+    assert sorted((r.doc_id, r.item_id) for r in leaked_items(docs, benchmark).collect()) == [(i, i) for i, _ in rows]
+
+
 def test_top_inner_products_match_brute_force(spark):
     rng = np.random.default_rng(2)
     vectors = rng.integers(-3, 4, (700, 6)).astype(float)
