@@ -68,14 +68,18 @@ def write_archives(pages: DataFrame, folder: str, least_revisit_bytes: int = 0,
 
     Of records with equal payloads of at least ``least_revisit_bytes``, the one with the largest
     page id holds the payload. Null html is an empty payload. Rows equal in id and payload each
-    hold it. The dictionary is learned from up to ``sample_rows`` pages, 20,000 bytes of each. Files
+    hold it. The dictionary is learned from about ``sample_rows`` pages, chosen by their ids, 20,000
+    characters of each. Files
     of failed tasks are not listed. An empty table gives no files.
     """
     body = F.coalesce("html", F.lit(""))
     records = pages.select("page_id", "url", body.alias("html"), F.sha1(body.cast("binary")).alias("sha1"))
-    sample = pages.select("page_id", F.substring(body, 1, 20_000).alias("html")).orderBy(F.xxhash64("page_id")).limit(sample_rows)
+    # About as many pages as wanted have a hash this low, so only those ever leave their tasks.
+    share = min(1.0, sample_rows / max(1, pages.count()))
+    chosen = pages.where(F.pmod(F.xxhash64("page_id"), F.lit(1 << 32)) < F.lit(int(share * (1 << 32))))
+    sample = chosen.select("page_id", F.substring(body, 1, 20_000).alias("html")).limit(2 * sample_rows)
     date = datetime.now(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
-    dictionary = train_dictionary([record_bytes(r[0], "", r[1].encode("utf-8", "surrogatepass"), {}, date) for r in sample.collect()])
+    dictionary = train_dictionary([record_bytes(r[0], "", r[1].encode("utf-8", "surrogatepass"), {}, date) for r in sorted(sample.collect())])
     holders = records.groupBy("sha1").agg(F.max("page_id").alias("holder"))
     large = F.octet_length("html") >= least_revisit_bytes
     refers = F.when(large & ~F.col("page_id").eqNullSafe(F.col("holder")), F.col("holder"))
