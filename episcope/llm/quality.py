@@ -143,17 +143,16 @@ def train_attention(bags: list[np.ndarray], labels: np.ndarray, hidden: int = 16
     return model
 
 
-def fit_quality(docs: DataFrame, labels: DataFrame, most_rows: int = 4000, most_passages: int = 64, id_col: str = "doc_id") -> AttentionModel:
+def fit_quality(docs: DataFrame, labels: DataFrame, most_rows: int = 4000, id_col: str = "doc_id") -> AttentionModel:
     """Learn from up to ``most_rows`` labelled documents of each class (``labels``: id, ``quality``).
 
-    Of longer training documents, ``most_passages`` evenly spaced passages take part; scoring reads
-    all. Without any label every text scores about one half.
+    Every passage of these documents takes part, as in scoring. Without any label every text scores
+    about one half.
     """
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             bags = [encode_passages(t) for t in batch["text"]]
-            bags = [b[np.linspace(0, len(b) - 1, min(len(b), most_passages)).astype(int)] for b in bags]
             yield pd.DataFrame({"label": batch["label"], "rows": [b.astype("<f8").tobytes() for b in bags]})
 
     sample = labelled_sample(docs, labels, "quality", most_rows, id_col)
