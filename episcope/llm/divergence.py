@@ -18,6 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from episcope.operators.joins import broadcast_summary
 from episcope.sources.storage import stored
 
 #: Everything but letters: ASCII characters that are none. All other characters belong to terms.
@@ -131,7 +132,7 @@ def source_divergence(docs: DataFrame, least_docs: int = 3, most_terms: int = 20
     langs = kept.groupBy("lang").agg(F.count("*").alias("terms"), F.sum("lang_n").alias("lang_total"))
     # Terms are dealt to slices by hash and numbered within each.
     in_slice = Window.partitionBy("lang", "slice").orderBy("term")
-    kept = kept.drop("docs").join(langs, "lang").withColumn("slice", F.expr(f"pmod(xxhash64(term), 1 + terms div {SLICE})"))
+    kept = kept.drop("docs").join(broadcast_summary(langs), "lang").withColumn("slice", F.expr(f"pmod(xxhash64(term), 1 + terms div {SLICE})"))
     kept = kept.withColumn("id", F.row_number().over(in_slice) - 1)
     used = stored(counts.drop("docs").join(kept, ["lang", "term"]), "used")
 
