@@ -19,14 +19,15 @@ from tokenizers import Tokenizer
 END_OF_DOCUMENT = 1
 _WORDS = r"'(?:[sdmt]|ll|ve|re)| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"
 _WHITE_RUN = re.compile(r"\s\s")
+_LONG_RUN = re.compile(r"\s{4096}")  # looking ahead from so many characters exhausts the pattern's stack
 
 
 class CorpusEncoder:
     """Encodes whole texts with the rank tables, several times faster than the tokenizer file.
 
     The split into words needs look-ahead only where white space follows white space, so most
-    texts take a pattern without it. Texts that spell out an added token go to the tokenizer
-    itself, which gives that token its own id.
+    texts take a pattern without it. Texts that spell out an added token, or hold a very long run of
+    white space, go to the tokenizer itself.
     """
 
     def __init__(self, folder: str):
@@ -42,7 +43,7 @@ class CorpusEncoder:
         """The ids of ``text`` and the end-of-document id, as unsigned 32-bit integers."""
         if not text:
             ids = []
-        elif any(token in text for token in self._added):
+        elif any(token in text for token in self._added) or _LONG_RUN.search(text):
             ids = self._tokenizer.encode(text, add_special_tokens=False).ids
         elif _WHITE_RUN.search(text):
             ids = self._runs.encode_ordinary(text)

@@ -220,12 +220,12 @@ def _with_spans(
 ) -> tuple[DataFrame, str]:
     digest, spans = (fresh_name(n, docs.columns) for n in ("text_hash", "spans"))
     found = repeated_spans(docs, length, id_col, text_col, encode).select(
-        F.col("id").alias("span_id"), F.col("text_hash").alias("span_hash"), F.col("spans").alias("_found")
+        F.col("id").alias("span_id"), F.col("text_hash").alias("span_hash"), F.col("spans").alias(spans)
     )
     rows = docs.withColumn(digest, F.xxhash64(text_col))
     same = rows[id_col].eqNullSafe(found["span_id"]) & (rows[digest] == found["span_hash"])
     rows = rows.join(found, same, "left")
-    return rows.select(*[rows[c] for c in docs.columns], F.col("_found").alias(spans)), spans
+    return rows.select(*[rows[c] for c in docs.columns], found[spans]), spans
 
 
 def repeat_report(docs: DataFrame, length: int, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

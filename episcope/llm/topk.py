@@ -31,7 +31,7 @@ def _packed(vectors: DataFrame, size: int) -> DataFrame:
 
         def row() -> pd.DataFrame:
             rows = pd.concat(held)
-            width = max(map(len, rows["v"]), default=0)
+            width = max(1, *map(len, rows["v"]))
             matrix = np.zeros((len(rows), width))
             for i, v in enumerate(rows["v"]):
                 matrix[i, : len(v)] = v
@@ -95,8 +95,8 @@ def top_inner_products(queries: DataFrame, candidates: DataFrame, k: int = 10) -
 
     Both tables hold ``id`` and ``v``, an array of whole numbers as doubles. A candidate with the
     query's own id takes no part; ties go to the smaller id; with fewer candidates all come out.
-    Null arrays and arrays with null, infinite or NaN components take no part. A shorter vector
-    counts as padded with zeros. Scores are exact up to 2^53.
+    Null arrays and arrays with null, infinite or NaN components take no part. A shorter or
+    empty vector counts as padded with zeros. Scores are exact up to 2^53.
 
     The query set is dealt to all shards in blocks; no task holds more than one of each.
     """
