@@ -120,7 +120,7 @@ def curated_frame(spark: SparkSession, data_dir: str, rolling: bool = True) -> D
 # ---------------------------------------------------------------- jobs that write
 
 
-def _log_frame(title: str, df: DataFrame) -> None:
+def log_frame(title: str, df: DataFrame) -> None:
     # Reports are small aggregates; fetching them to the driver is bounded by their row count.
     log.info("%s:\n%s", title, "\n".join(str(r.asDict()) for r in df.collect()))
 
@@ -128,7 +128,7 @@ def _log_frame(title: str, df: DataFrame) -> None:
 def ingest_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Type the raw reports, publish the typed table, and log per-measure parse failures."""
     raw = read_table(spark, data_dir, "outbreak_reports")
-    _log_frame("values that failed to parse", parse_failures(raw))
+    log_frame("values that failed to parse", parse_failures(raw))
     path = publish(type_reports(raw), dataset_dir(spark, data_dir, "typed_reports"))
     return spark.read.schema(TYPED_REPORTS).parquet(path)
 
@@ -152,11 +152,11 @@ def clean_reports(spark: SparkSession, data_dir: str, fmt: str = "parquet") -> D
     """
     typed = typed_reports(spark, data_dir)
     kept = kelvin_to_celsius(filter_state(typed, TARGET_STATE))
-    _log_frame("missing values before filling", null_counts(kept))
+    log_frame("missing values before filling", null_counts(kept))
     processed = clean_frame(typed, census_density(spark, data_dir))
     path = write_processed(processed, _processed_dir(spark, data_dir), fmt=fmt)
     written = read_processed(spark, path, fmt=fmt)
-    _log_frame("missing values after filling", null_counts(written))
+    log_frame("missing values after filling", null_counts(written))
     return written
 
 
@@ -180,7 +180,7 @@ def clean_reports_curated(spark: SparkSession, data_dir: str) -> DataFrame:
     ).crossJoin(typed_reports(spark, data_dir).transform(lambda d: filter_state(d, TARGET_STATE)).agg(
         F.count(F.lit(1)).alias("rows_before")
     ))
-    _log_frame("allow-list", audit)
+    log_frame("allow-list", audit)
     return written
 
 

@@ -54,7 +54,7 @@ def split_reports(spark: SparkSession, data_dir: str, curated: bool = False):
     return encoder, names, split, numeric
 
 
-def _log_frame(title: str, df: DataFrame) -> None:
+def log_frame(title: str, df: DataFrame) -> None:
     # Evaluation tables are small: a few rows each.
     log.info("%s:\n%s", title, "\n".join(str(r.asDict()) for r in df.collect()))
 
@@ -97,14 +97,14 @@ def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _evaluate(spark: SparkSession, scored: DataFrame, names, forest, top_n: int, curves_dir: str | None = None):
-    _log_frame("accuracy", E.accuracy(scored))
-    _log_frame("confusion matrix", E.confusion_matrix(scored))
-    _log_frame("classification report", E.classification_report(scored))
-    _log_frame("ROC AUC", E.roc_auc(scored))
+    log_frame("accuracy", E.accuracy(scored))
+    log_frame("confusion matrix", E.confusion_matrix(scored))
+    log_frame("classification report", E.classification_report(scored))
+    log_frame("ROC AUC", E.roc_auc(scored))
     if curves_dir:  # as long as the distinct scores, so they are tables, not log lines
         log.info("ROC curve: %s", publish(E.roc_curve(scored), f"{curves_dir}/roc_curve"))
         log.info("precision-recall curve: %s", publish(E.pr_curve(scored), f"{curves_dir}/pr_curve"))
-    _log_frame("feature importances", ML.importances(spark, forest, names).limit(top_n))
+    log_frame("feature importances", ML.importances(spark, forest, names).limit(top_n))
 
 
 def _model_dir(spark: SparkSession, data_dir: str, name: str) -> str:
@@ -141,7 +141,7 @@ def train_weighted_surge_forest(spark: SparkSession, data_dir: str, evaluate: bo
     grid = E.threshold_f1(scores)
     chosen = grid.where("chosen").first()["threshold"]
     if evaluate:
-        _log_frame("F1 per threshold", grid)
+        log_frame("F1 per threshold", grid)
     scored = E.apply_threshold(scores, chosen)
     if evaluate:
         _evaluate(spark, scored, names, forest, top_n=15, curves_dir=dataset_dir(spark, data_dir, "curves"))
@@ -175,7 +175,7 @@ def compare_surge_models(spark: SparkSession, data_dir: str) -> DataFrame:
         results.append(stored(scored, "model_rows"))
         reports = (("accuracy", E.accuracy), ("confusion matrix", E.confusion_matrix), ("classification report", E.classification_report))
         for title, report in (*reports, ("ROC AUC", E.roc_auc)):
-            _log_frame(f"{name}: {title}", report(results[-1]))
+            log_frame(f"{name}: {title}", report(results[-1]))
     return results[0].union(results[1])
 
 

@@ -11,7 +11,7 @@ from conftest import data_root
 from oracle import assert_same
 from pyspark.sql import functions as F
 
-from episcope.operators import places, scan, weekly
+from episcope.operators import delays, forecast, places, scan, weekly
 from episcope.plans import surveillance
 
 MONDAY = datetime.date(2015, 1, 5)
@@ -25,6 +25,8 @@ MONDAY = datetime.date(2015, 1, 5)
         ("reproduction_numbers", "REPRODUCTION_NUMBERS_SQL", "*"),
         ("lagged_climate_effect", "LAGGED_CLIMATE_COEFFICIENTS_SQL", "disease variable lag_weeks n correlation"),
         ("suggest_district_names", "SUGGEST_DISTRICT_NAMES_SQL", "*"),
+        ("disease_hot_spots", "DISEASE_HOT_SPOTS_SQL", "*"),
+        ("complete_monthly_cases", "COMPLETE_MONTHLY_CASES_SQL", "*"),
     ],
 )
 def test_jobs_match_reference_sql(spark, folder, job, sql, columns):
@@ -156,3 +158,39 @@ def test_reshuffles_keep_reports_and_months():
     expected = np.outer([521.0, 180.0, 15.0], per_month / 600)
     assert np.mean(tables, axis=0) == pytest.approx(expected, rel=0.1)
     assert len({t.tobytes() for t in tables}) > 300
+
+
+def test_forecasts_beat_last_year_on_yearly_cases(spark):
+    rng = np.random.default_rng(6)
+    series = []
+    for i, years in enumerate((3, 4, 6)):
+        week = np.arange(52 * years)
+        pattern = 40 + 30 * np.sin(week * 2 * np.pi / 52) + 20 * (week % 52 == 30)
+        series.append((f"d{i}", "x", np.maximum(0, pattern + rng.normal(0, 8, len(week))).round().tolist()))
+    table = _series(spark, [*series, ("short", "x", [3, 4]), ("one", "x", [5] * 60)])
+    found = forecast.weekly_forecasts(table).toPandas()
+    assert not found.duplicated(["district", "origin", "weeks_ahead"]).any() and (found["forecast"] >= 0).all()
+    assert found["origin"].max() == MONDAY + datetime.timedelta(7 * (52 * 6 - 1)) and (found.groupby("district").size() == 56).all()
+    assert (found["actual"].isna() == (found["week_start"] > found["origin"].max())).all()
+    errors = forecast.forecast_errors(forecast.weekly_forecasts(table.where("district = 'd2'"))).collect()
+    assert [r.weeks_ahead for r in errors] == [1, 2, 3, 4]
+    assert sum(r.forecast_error for r in errors) < sum(r.last_year_error for r in errors)
+    for _, _, cases in series:  # each series by itself, from origins in its last year
+        at = {len(cases) - 5 - 4 * i for i in range(13)}
+        got = forecast.smoothed(np.array(cases), at)
+        miss = [(abs(v - cases[o + h]), abs(cases[o + h - 52] - cases[o + h])) for o, values in got.items() for h, v in enumerate(values, 1)]
+        assert np.mean([m[0] for m in miss]) < np.mean([m[1] for m in miss])
+        cut = len(cases) - 21
+        assert (forecast.smoothed(np.array(cases[: cut + 1]), {cut})[cut] == got[cut]).all()  # later weeks have no influence
+
+
+def test_planted_delays_are_recovered(spark):
+    # Every month has 100 cases: 50 arrive in the same month, 30 in the next, 20 in the one after.
+    day = lambda m, d: datetime.date(2020 + (m - 1) // 12, (m - 1) % 12 + 1, d)
+    rows = [(day(m, 9), datetime.datetime(*day(m + late, 20).timetuple()[:3], tzinfo=datetime.UTC), cases) for m in range(1, 13) for late, cases in enumerate((50.0, 30.0, 20.0))]
+    table = spark.createDataFrame(rows, "date date, received_at timestamp, cases double")
+    got = delays.completed_months(table).collect()
+    assert [r.year_month.month for r in got] == list(range(1, 12))
+    assert [r.reported_cases for r in got[-3:]] == [100.0, 80.0, 50.0]
+    assert [r.estimated_cases for r in got] == pytest.approx([100.0] * 11) and {r.final_cases for r in got} == {100.0}
+    assert delays.completed_months(table.limit(0)).count() == 0
