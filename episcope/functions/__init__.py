@@ -10,6 +10,7 @@ from episcope.functions.columns import (
     parse_number,
     rnd,
     strip_ws,
+    utc_day,
 )
 
 __all__ = [
@@ -22,4 +23,5 @@ __all__ = [
     "parse_number",
     "rnd",
     "strip_ws",
+    "utc_day",
 ]

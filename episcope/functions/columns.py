@@ -74,3 +74,8 @@ def calendar_date(year: Column | str, mon: Column | str, day: Column | str) -> C
 def normalise_key(c: Column | str) -> Column:
     """Join key for district names: white space trimmed from both ends, then lower-cased."""
     return F.lower(strip_ws(_col(c)))
+
+
+def utc_day(c: Column | str) -> Column:
+    """The UTC calendar day of a timestamp, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(_col(c)) / 86400).cast("int"))

@@ -12,6 +12,7 @@ import logging
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from episcope.operators.checks import report_faults
 from episcope.operators.clean import (
     add_quarter,
     add_season,
@@ -22,6 +23,7 @@ from episcope.operators.clean import (
     kelvin_to_celsius,
     rolling_case_mean,
 )
+from episcope.operators.climate import align_humidity
 from episcope.operators.enrich import (
     census_density as census_dimension,
 )
@@ -33,7 +35,7 @@ from episcope.operators.enrich import (
 from episcope.operators.profile import null_counts
 from episcope.sources.reports import parse_failures, read_processed, type_reports, write_processed
 from episcope.sources.schemas import CURATED_REPORTS, PROCESSED_REPORTS, TYPED_REPORTS
-from episcope.sources.storage import dataset_dir, input_stamp, latest_version, publish
+from episcope.sources.storage import dataset_dir, input_stamp, latest_version, publish, stored
 from episcope.sources.tables import read_field_files, read_table, table_path
 
 log = logging.getLogger("episcope")
@@ -198,6 +200,27 @@ def read_processed_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_processed(spark, path)
 
 
+def quarantine_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check every raw report: sound ones go to one table, typed, faulty ones to another, as received.
+
+    Logs the number of reports per fault, and returns every report's faults.
+    """
+    checked = stored(report_faults(read_table(spark, data_dir, "outbreak_reports")), "checked")
+    accepted = F.size("faults") == 0
+    publish(type_reports(checked.where(accepted)), dataset_dir(spark, data_dir, "accepted_reports"))
+    publish(checked.where(~accepted), dataset_dir(spark, data_dir, "quarantined_reports"))
+    log_frame("reports per fault", checked.select(F.explode("faults").alias("fault")).groupBy("fault").count())
+    return checked.select("record_id", accepted.alias("accepted"), "faults")
+
+
+def align_climate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the processed reports with the humidity last measured in their district."""
+    readings = read_table(spark, data_dir, "climate_readings")
+    aligned = align_humidity(read_processed_reports(spark, data_dir), readings)
+    path = publish(aligned, dataset_dir(spark, data_dir, "aligned_reports"))
+    return spark.read.schema(aligned.schema).parquet(path)
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 # Independent statements of what the jobs compute, over views named after the input tables.
 # Tests compare the Spark jobs with them.
@@ -335,3 +358,29 @@ INGEST_REPORTS_SQL = "WITH " + TYPED_REPORTS_SQL + " SELECT * FROM typed"
 CENSUS_DENSITY_QUERY_SQL = "WITH " + CENSUS_DENSITY_SQL + " SELECT * FROM census_dim"
 CLEAN_REPORTS_SQL = PROCESSED_REPORTS_SQL + " SELECT * FROM processed"
 CLEAN_REPORTS_CURATED_SQL = CURATED_REPORTS_SQL + " SELECT * FROM processed"
+
+_UNPARSEABLE_SQL = " OR ".join(
+    f"(NOT {_missing_sql(c)} AND {_number_sql(c)} IS NULL)" for c in ('"Cases"', '"Deaths"', "preci", '"LAI"', '"Temp"')
+)
+
+QUARANTINE_REPORTS_SQL = f"""WITH {TYPED_REPORTS_SQL},
+c AS (SELECT record_id, {_UNPARSEABLE_SQL} AS bad, row_number() OVER (
+    PARTITION BY week_of_outbreak, state_ut, district, "Disease", "Cases", "Deaths", day, mon, year, "Latitude", "Longitude", preci, "LAI", "Temp"
+    ORDER BY received_at, record_id) AS copy FROM outbreak_reports),
+f AS (SELECT record_id, list_filter([
+    CASE WHEN bad THEN 'measure' END,
+    CASE WHEN cases < 0 OR deaths < 0 OR rainfall_mm < 0 OR leaf_area_index < 0 THEN 'negative' END,
+    CASE WHEN deaths > cases THEN 'deaths' END,
+    CASE WHEN temp_kelvin < 180 OR temp_kelvin > 335 THEN 'temperature' END,
+    CASE WHEN date IS NULL THEN 'date' END,
+    CASE WHEN (received_at AT TIME ZONE 'UTC')::DATE < date THEN 'early' END,
+    CASE WHEN copy > 1 THEN 'copy' END], lambda x: x IS NOT NULL) AS faults FROM typed JOIN c USING (record_id))
+SELECT record_id, len(faults) = 0 AS accepted, faults FROM f"""
+
+ALIGN_CLIMATE_SQL = PROCESSED_REPORTS_SQL + """,
+fits AS (SELECT *, lower(regexp_replace(district, '^\\s+|\\s+$', '', 'g')) AS k, (measured_at AT TIME ZONE 'UTC')::DATE AS day
+  FROM climate_readings WHERE humidity_pct BETWEEN 0 AND 100),
+latest AS (SELECT p.record_id, max_by({'id': c.reading_id, 'at': c.measured_at, 'h': c.humidity_pct}, (c.measured_at, c.reading_id)) AS r
+  FROM processed p JOIN fits c ON lower(regexp_replace(p.district, '^\\s+|\\s+$', '', 'g')) = c.k AND c.day BETWEEN p.date - 27 AND p.date
+  GROUP BY p.record_id)
+SELECT p.*, r.id AS reading_id, r.at AS measured_at, r.h AS humidity_pct FROM processed p LEFT JOIN latest USING (record_id)"""
