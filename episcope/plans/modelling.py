@@ -21,6 +21,7 @@ from episcope.operators import features as X
 from episcope.operators import metrics as E
 from episcope.operators import model as ML
 from episcope.operators import sampling as S
+from episcope.operators.explain import explain_scores, forest_leaves
 from episcope.operators.labels import surge_labels
 from episcope.plans.cleaning import curated_frame, processed_frame, read_processed_reports
 from episcope.plans.reports import LABEL_SURGES_CURATED_SQL, forecast_horizon_labels, label_surges_time_split
@@ -179,24 +180,49 @@ def compare_surge_models(spark: SparkSession, data_dir: str) -> DataFrame:
     return results[0].union(results[1])
 
 
-def forecast_surges(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Probability of a surge two to four weeks ahead, for each series with an open report.
-
-    The forest learns from all reports whose outlook had ended by the latest report date.
-    """
+def _current_forecasts(spark: SparkSession, data_dir: str):
+    """Each current series' newest open report with features and score, the encoder, and the forest's
+    folder (None if all settled reports have one label, which is then every score)."""
     labelled = stored(forecast_horizon_labels(spark, data_dir), "model_rows")
     encoder = X.fit_encoder(labelled)
     about = labelled.select("record_id", "district", "disease", "date", "horizon_start", "horizon_end")
     rows = stored(X.encode(encoder, labelled).join(about, "record_id"), "model_rows")
     settled = F.col("horizon_end") <= F.lit(labelled.agg(F.max("date")).first()[0]).cast("date")
-    model = _fitted(rows.where(settled), ML.fit_forest)
+    model, path = _fitted(rows.where(settled), ML.fit_forest), None
     if not isinstance(model, float):
-        ML.save_model(spark, encoder, model, X.feature_names(encoder), new_version_path(_model_dir(spark, data_dir, "horizon_forest")))
+        path = new_version_path(_model_dir(spark, data_dir, "horizon_forest"))
+        ML.save_model(spark, encoder, model, X.feature_names(encoder), path)
     latest = F.max_by(F.struct("record_id", "date", "horizon_start", "horizon_end", "features"), F.struct("date", "record_id"))
     current = rows.where(~settled & F.col("district").isNotNull() & F.col("disease").isNotNull())
     current = current.groupBy("district", "disease").agg(latest.alias("r")).select("district", "disease", "r.*")
+    return _scored(model, current), encoder, path
+
+
+def forecast_surges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Probability of a surge two to four weeks ahead, for each series with an open report.
+
+    The forest learns from all reports whose outlook had ended by the latest report date.
+    """
+    scored, _, _ = _current_forecasts(spark, data_dir)
     columns = ["district", "disease", "record_id", "date", "horizon_start", "horizon_end", "score", "prediction"]
-    return _scored(model, current).select(*columns).orderBy(F.desc("score"), "district", "disease")
+    return scored.select(*columns).orderBy(F.desc("score"), "district", "disease")
+
+
+def explain_surge_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each measure, the district and the disease raised or lowered every surge forecast."""
+    scored, encoder, path = _current_forecasts(spark, data_dir)
+    rows = stored(scored.select("district", "disease", "record_id", "score", "features"), "forecasts")
+    names = [*X.SCRIPT_NUMERIC, *X.CATEGORICAL]
+    columns = ["district", "disease", "record_id", "feature", "contribution", "base", "score"]
+    if path is None:
+        every = rows.withColumn("feature", F.explode(F.array(*map(F.lit, names))))
+        return every.withColumns({"contribution": F.lit(0.0), "base": F.col("score")}).select(*columns)
+    levels = [len(indexer.labelsArray[0]) for indexer in encoder.stages[: len(X.CATEGORICAL)]]
+    sizes = [1] * len(X.SCRIPT_NUMERIC) + levels
+    group = [i for i, size in enumerate(sizes) for _ in range(size)]
+    # A row's explanation visits every leaf of the forest, so rows are spread over all cores.
+    spread = rows.repartition(spark.sparkContext.defaultParallelism, "record_id")
+    return explain_scores(spread, forest_leaves(spark, f"{path}/forest"), names, group).select(*columns)
 
 
 def _saved_or_trained(spark: SparkSession, data_dir: str):
