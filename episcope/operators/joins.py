@@ -1,7 +1,7 @@
 """Join helpers that keep fact rows where they are.
 
 Fact tables are never broadcast. A dimension (census, aliases, allow-list) is broadcast only after
-its row count has been checked against a limit; above the limit the join falls back to a shuffle
+its rows and text have been checked against limits; above them the join falls back to a shuffle
 join, where adaptive execution splits skewed keys.
 """
 
@@ -12,11 +12,15 @@ from pyspark.sql import functions as F
 
 # Largest dimension that is shipped whole to every task. A census or alias table is far below it.
 DIMENSION_ROW_LIMIT = 2_000_000
+DIMENSION_TEXT_LIMIT = 200_000_000  # bytes of text
 
 
-def bounded_broadcast(dim: DataFrame, max_rows: int = DIMENSION_ROW_LIMIT) -> DataFrame:
-    """Mark ``dim`` for broadcast if it has at most ``max_rows`` rows; otherwise leave it as is."""
-    return F.broadcast(dim) if dim.count() <= max_rows else dim
+def bounded_broadcast(dim: DataFrame, max_rows: int = DIMENSION_ROW_LIMIT, max_text: int = DIMENSION_TEXT_LIMIT) -> DataFrame:
+    """Mark ``dim`` for broadcast if it has at most ``max_rows`` rows and ``max_text`` bytes of text;
+    otherwise leave it as is."""
+    texts = [F.coalesce(F.octet_length(f"`{name}`"), F.lit(0)) for name, kind in dim.dtypes if kind == "string"]
+    size = dim.agg(F.count(F.lit(1)).alias("rows"), F.sum(sum(texts, F.lit(0))).alias("text")).first()
+    return F.broadcast(dim) if size.rows <= max_rows and (size.text or 0) <= max_text else dim
 
 
 def attach_constants(df: DataFrame, one_row: DataFrame) -> DataFrame:

@@ -95,11 +95,12 @@ def _points(spark, n, seed):
     return spark.createDataFrame(rows, "record_id long, features array<double>, district_code int, disease_code int, label int"), rows
 
 
-def test_nearest_neighbours_equal_brute_force(spark):
+@pytest.mark.parametrize("most_sampled", [200_000, 40])
+def test_nearest_neighbours_equal_brute_force(spark, most_sampled):
     df, rows = _points(spark, 700, 3)
     got = {
         (r["query_id"], r["rank"]): r["neighbour_id"]
-        for r in S.nearest_neighbours(df, k=5, n_numeric=3, cell_rows=60).collect()
+        for r in S.nearest_neighbours(df, k=5, n_numeric=3, cell_rows=60, most_sampled=most_sampled).collect()
     }
     ids = np.array([r[0] for r in rows])
     full = np.array([r[1] for r in rows]) + 0.0
