@@ -40,12 +40,12 @@ def _labelled(spark: SparkSession, data_dir: str, curated: bool) -> DataFrame:
 
 
 def encoded_reports(spark: SparkSession, data_dir: str, curated: bool = False):
-    """Labelled reports encoded as features: (encoder, names, encoded rows, numeric columns)."""
+    """Labelled reports as compact features: (encoder, names, encoded rows, numeric columns)."""
     numeric = X.NOTEBOOK_NUMERIC if curated else X.SCRIPT_NUMERIC
     labelled = stored(_labelled(spark, data_dir, curated), "model_rows")
-    encoder = X.fit_encoder(labelled, numeric)
+    encoder = X.fit_encoder(labelled)
     names = X.feature_names(encoder, numeric)
-    encoded = stored(X.encode(encoder, labelled, numeric), "model_rows")
+    encoded = stored(X.encode_compact(encoder, labelled, numeric), "model_rows")
     return encoder, names, encoded, numeric
 
 
@@ -67,7 +67,7 @@ def encode_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Labelled reports as (record_id, label, features) with the script's feature layout."""
     encoder, names, encoded, _ = encoded_reports(spark, data_dir)
     log.info("feature names: %s", names)
-    return encoded.select("record_id", "label", "features")
+    return X.expand(encoder, encoded).select("record_id", "label", "features")
 
 
 def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,9 +87,9 @@ def split_class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def smote_oversample(spark: SparkSession, data_dir: str) -> DataFrame:
-    _, _, split, numeric = split_reports(spark, data_dir)
+    encoder, _, split, numeric = split_reports(spark, data_dir)
     train = split.where(F.col("split") == "train")
-    return S.smote(train, k=5, seed=SEED, n_numeric=len(numeric))
+    return X.expand(encoder, S.smote(train, k=5, seed=SEED, n_numeric=len(numeric)))
 
 
 def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,9 +118,9 @@ def train_surge_forest(spark: SparkSession, data_dir: str, evaluate: bool = True
     train = split.where(F.col("split") == "train")
     test = split.where(F.col("split") == "test")
     balanced = stored(S.smote(train, k=5, seed=SEED, n_numeric=len(numeric)), "model_rows")
-    forest = ML.fit_forest(balanced, trees=150, depth=12, seed=SEED)
+    forest = ML.fit_forest(X.expand(encoder, balanced), trees=150, depth=12, seed=SEED)
     ML.save_model(spark, encoder, forest, names, new_version_path(_model_dir(spark, data_dir, "surge_forest")))
-    scored = E.apply_threshold(ML.surge_probability(forest, test), E.DEFAULT_THRESHOLD)
+    scored = _scored(forest, encoder, test)
     scored = stored(scored.select("record_id", "label", "score", "prediction"), "model_rows")
     if evaluate:
         _evaluate(spark, scored, names, forest, top_n=10)
@@ -134,11 +134,11 @@ def train_weighted_surge_forest(spark: SparkSession, data_dir: str, evaluate: bo
     test = split.where(F.col("split") == "test")
     weights = S.class_weights(train)
     weighted = train.join(F.broadcast(weights.select("label", "weight")), "label")
-    forest = ML.fit_forest(weighted, trees=200, depth=10, min_leaf=2, seed=SEED, weight_col="weight")
+    forest = ML.fit_forest(X.expand(encoder, weighted), trees=200, depth=10, min_leaf=2, seed=SEED, weight_col="weight")
     ML.save_model(
         spark, encoder, forest, names, new_version_path(_model_dir(spark, data_dir, "weighted_surge_forest"))
     )
-    scores = stored(ML.surge_probability(forest, test).select("record_id", "label", "score"), "model_rows")
+    scores = stored(ML.surge_probability(forest, X.expand(encoder, test)).select("record_id", "label", "score"), "model_rows")
     grid = E.threshold_f1(scores)
     chosen = grid.where("chosen").first()["threshold"]
     if evaluate:
@@ -149,16 +149,18 @@ def train_weighted_surge_forest(spark: SparkSession, data_dir: str, evaluate: bo
     return scored
 
 
-def _fitted(train: DataFrame, fit):
-    """A model fitted to the balanced rows, or the only label among them if there is just one."""
+def _fitted(encoder, train: DataFrame, fit):
+    """A model fitted to the balanced compact rows, or the only label among them if there is just one."""
     counts = S.label_counts(train)
     if len(counts) < 2:
         return float(next(iter(counts), 0))
     balanced = S.smote(train, k=5, seed=SEED, n_numeric=len(X.SCRIPT_NUMERIC))
-    return fit(stored(balanced, "model_rows"))
+    return fit(X.expand(encoder, stored(balanced, "model_rows")))
 
 
-def _scored(model, rows: DataFrame) -> DataFrame:
+def _scored(model, encoder, rows: DataFrame) -> DataFrame:
+    """Compact rows with all features, score and prediction."""
+    rows = X.expand(encoder, rows)
     scores = rows.withColumn("score", F.lit(model)) if isinstance(model, float) else ML.surge_probability(model, rows)
     return E.apply_threshold(scores, E.DEFAULT_THRESHOLD)
 
@@ -169,10 +171,10 @@ def compare_surge_models(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = stored(rows, "model_rows")
     train, test = rows.where("split = 'train'"), rows.where("split = 'test'")
     encoder = X.fit_encoder(train)
-    train, test = (stored(X.encode(encoder, part), "model_rows") for part in (train, test))
+    train, test = (stored(X.encode_compact(encoder, part), "model_rows") for part in (train, test))
     results = []
     for name, fit in (("forest", ML.fit_forest), ("boosted", ML.fit_boosted)):
-        scored = _scored(_fitted(train, fit), test).select(F.lit(name).alias("model"), "record_id", "label", "score", "prediction")
+        scored = _scored(_fitted(encoder, train, fit), encoder, test).select(F.lit(name).alias("model"), "record_id", "label", "score", "prediction")
         results.append(stored(scored, "model_rows"))
         reports = (("accuracy", E.accuracy), ("confusion matrix", E.confusion_matrix), ("classification report", E.classification_report))
         for title, report in (*reports, ("ROC AUC", E.roc_auc)):
@@ -186,16 +188,16 @@ def _current_forecasts(spark: SparkSession, data_dir: str):
     labelled = stored(forecast_horizon_labels(spark, data_dir), "model_rows")
     encoder = X.fit_encoder(labelled)
     about = labelled.select("record_id", "district", "disease", "date", "horizon_start", "horizon_end")
-    rows = stored(X.encode(encoder, labelled).join(about, "record_id"), "model_rows")
+    rows = stored(X.encode_compact(encoder, labelled).join(about, "record_id"), "model_rows")
     settled = F.col("horizon_end") <= F.lit(labelled.agg(F.max("date")).first()[0]).cast("date")
-    model, path = _fitted(rows.where(settled), ML.fit_forest), None
+    model, path = _fitted(encoder, rows.where(settled), ML.fit_forest), None
     if not isinstance(model, float):
         path = new_version_path(_model_dir(spark, data_dir, "horizon_forest"))
         ML.save_model(spark, encoder, model, X.feature_names(encoder), path)
-    latest = F.max_by(F.struct("record_id", "date", "horizon_start", "horizon_end", "features"), F.struct("date", "record_id"))
+    latest = F.max_by(F.struct("record_id", "date", "horizon_start", "horizon_end", "features", "indicators"), F.struct("date", "record_id"))
     current = rows.where(~settled & F.col("district").isNotNull() & F.col("disease").isNotNull())
     current = current.groupBy("district", "disease").agg(latest.alias("r")).select("district", "disease", "r.*")
-    return _scored(model, current), encoder, path
+    return _scored(model, encoder, current), encoder, path
 
 
 def forecast_surges(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ from conftest import data_root
 from episcope.operators import features as X
 from episcope.operators import metrics as E
 from episcope.operators import model as ML
+from episcope.operators import sampling as S
 from episcope.plans import modelling, streaming_jobs
 from episcope.plans.reports import table_shape
 from episcope.sources.reports import type_reports
@@ -35,6 +36,21 @@ def test_every_level_has_one_indicator_and_null_has_none(spark):
     assert got == {1: [1, 0, 1, 0], 2: [0, 1, 1, 0], 3: [0, 0, 0, 1], 4: [1, 0, 0, 0]}
 
 
+def test_compact_rows_are_balanced_as_the_features_they_stand_for(spark):
+    rows = spark.createDataFrame([(10 * i + r[0], r[1] + i, *r[2:]) for i in range(6) for r in ROWS + ROWS[1:3]], SCHEMA)
+    rows = rows.dropDuplicates(["record_id"]).where("surge = 0 or record_id < 40")
+    rows = rows.unionByName(rows.where("surge = 0").withColumn("record_id", F.col("record_id") + 1000))
+    encoder = X.fit_encoder(rows)
+    compact = X.encode_compact(encoder, rows)
+    assert all(len(r.features) == 5 and len(r.indicators) == (r.district_code >= 0) + (r.disease_code >= 0) for r in compact.collect())
+    balanced = [X.expand(encoder, S.smote(compact)), S.smote(X.encode(encoder, rows))]
+    a, b = (sorted(map(repr, df.collect())) for df in balanced)
+    assert a == b and sum("synthetic=True" in r for r in a) > 5
+    # Without any level, the measures are all features.
+    bare = rows.withColumns({c: F.lit(None).cast("string") for c in X.CATEGORICAL})
+    assert {len(r.features) for r in X.encode(X.fit_encoder(bare), bare).collect()} == {5}
+
+
 @pytest.mark.parametrize("weight", [None, "record_id"])
 def test_saved_forest_scores_as_before_and_names_every_feature(spark, fresh_dir, weight):
     rows = spark.createDataFrame(ROWS * 10, SCHEMA)
