@@ -17,46 +17,60 @@ from pyspark.sql import functions as F
 
 from episcope.sources.storage import stored
 
-SHARD = 8192
+SHARD = 1 << 22  # components of one shard, 65,536 vectors of 64
 BLOCK = 128
-_QUERIES = 2048
-_PACKED = "ids binary, vectors binary, width int"
+_QUERIES = 1 << 18  # components of one block of queries
+_PACKED = "ids binary, vectors binary, width int, kind string"
 
 
-def _packed(vectors: DataFrame, size: int) -> DataFrame:
-    """Rows of up to ``size`` vectors as little-endian binary."""
+def _smallest_kind(matrix: np.ndarray) -> str:
+    """The narrowest number type that holds every component as it is."""
+    for kind in ("<i2", "<i4"):
+        limits = np.iinfo(kind)
+        if limits.min <= matrix.min(initial=0) and matrix.max(initial=0) <= limits.max and (matrix == np.rint(matrix)).all():
+            return kind
+    return "<f8"
 
-    def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        held: list[pd.DataFrame] = []
 
-        def row() -> pd.DataFrame:
-            rows = pd.concat(held)
-            width = max(1, *map(len, rows["v"]))
-            matrix = np.zeros((len(rows), width))
-            for i, v in enumerate(rows["v"]):
-                matrix[i, : len(v)] = v
-            return pd.DataFrame({"ids": [rows["id"].to_numpy("<i8").tobytes()], "vectors": [matrix.astype("<f8").tobytes()], "width": [width]})
+def _packed(vectors: DataFrame, size: int) -> DataFrame:
+    """Rows of many vectors as little-endian binary, of up to ``size`` components with their padding."""
+
+    def row(held: list[tuple[int, np.ndarray]], width: int) -> pd.DataFrame:
+        matrix = np.zeros((len(held), width))
+        for i, (_, v) in enumerate(held):
+            matrix[i, : len(v)] = v
+        kind = _smallest_kind(matrix)
+        ids = np.array([i for i, _ in held], "<i8")
+        return pd.DataFrame({"ids": [ids.tobytes()], "vectors": [matrix.astype(kind).tobytes()], "width": [width], "kind": [kind]})
 
-        count = 0
+    def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held: list[tuple[int, np.ndarray]] = []
+        width = 1
         for batch in batches:
-            for start in range(0, len(batch), size):
-                part = batch.iloc[start : start + size]
-                if count + len(part) > size:
-                    yield row()
-                    held, count = [], 0
-                held.append(part)
-                count += len(part)
+            for i, v in zip(batch["id"], batch["v"], strict=True):
+                if held and (len(held) + 1) * max(width, len(v)) > size:
+                    yield row(held, width)
+                    held, width = [], 1
+                held.append((i, v))
+                width = max(width, len(v))
         if held:
-            yield row()
+            yield row(held, width)
 
     return vectors.mapInPandas(pack, _PACKED)
 
 
-def _unpacked(ids: bytes, vectors: bytes, width: int, to_width: int) -> tuple[np.ndarray, np.ndarray]:
-    matrix = np.frombuffer(vectors, "<f8").reshape(-1, width)
+def _unpacked(ids: bytes, vectors: bytes, width: int, kind: str, to_width: int) -> tuple[np.ndarray, np.ndarray]:
+    matrix = np.frombuffer(vectors, kind).reshape(-1, width).astype(float)
     return np.frombuffer(ids, "<i8"), np.pad(matrix, ((0, 0), (0, to_width - width)))
 
 
+def _exact_in_single(queries: np.ndarray, vectors: np.ndarray) -> bool:
+    """Whether single precision gives every inner product of these whole numbers exactly."""
+    longest = [np.sqrt((m * m).sum(axis=1).max(initial=0)) for m in (queries, vectors)]
+    whole = all((m == np.rint(m)).all() for m in (queries, vectors))
+    return whole and max(*longest, longest[0] * longest[1]) < 1 << 24
+
+
 def search_shard(
     query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, vectors: np.ndarray, k: int
 ) -> tuple[np.ndarray, np.ndarray]:
@@ -69,6 +83,8 @@ def search_shard(
     index = np.concatenate([vectors[order], np.repeat(vectors[order[-1:]], short, axis=0)]).reshape(-1, BLOCK, vectors.shape[1])
     bounds = np.maximum(queries, 0) @ index.max(axis=1).T + np.minimum(queries, 0) @ index.min(axis=1).T
     ranked = np.argsort(-bounds, axis=1)
+    if _exact_in_single(queries, vectors):
+        queries, index = queries.astype(np.float32), index.astype(np.float32)
     best_ids = np.full((len(queries), k), np.iinfo(np.int64).max)
     best = np.full((len(queries), k), -np.inf)
     for place in range(len(index)):
@@ -98,7 +114,8 @@ def top_inner_products(queries: DataFrame, candidates: DataFrame, k: int = 10) -
     Null arrays and arrays with null, infinite or NaN components take no part. A shorter or
     empty vector counts as padded with zeros. Scores are exact up to 2^53.
 
-    The query set is dealt to all shards in blocks; no task holds more than one of each.
+    The query set is dealt to all shards in blocks; no task holds more than one of each. Vectors
+    without near neighbours rule out no shard, so large shards of narrow numbers keep the copies few.
     """
     whole = F.forall("v", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     usable = lambda rows: rows.where(F.col("id").isNotNull() & F.col("v").isNotNull() & F.coalesce(whole, F.lit(False)))
@@ -110,8 +127,8 @@ def top_inner_products(queries: DataFrame, candidates: DataFrame, k: int = 10) -
         for batch in batches:
             for r in batch.itertuples(index=False):
                 width = max(r.width, r.query_width)
-                query_ids, own = _unpacked(r.query_ids, r.query_vectors, r.query_width, width)
-                found, scores = search_shard(query_ids, own, *_unpacked(r.ids, r.vectors, r.width, width), k)
+                query_ids, own = _unpacked(r.query_ids, r.query_vectors, r.query_width, r.query_kind, width)
+                found, scores = search_shard(query_ids, own, *_unpacked(r.ids, r.vectors, r.width, r.kind, width), k)
                 kept = np.isfinite(scores)
                 yield pd.DataFrame(
                     {"query_id": np.repeat(query_ids, k)[kept.ravel()], "vec_id": found[kept], "score": scores[kept].astype(np.int64)}

@@ -113,6 +113,20 @@ def test_top_inner_products_match_brute_force(spark):
     assert top_inner_products(few, few.limit(0), 10).count() == 0
 
 
+@pytest.mark.parametrize("largest", [100, 30_000, 2_000_000, 5_000_000_000])
+def test_inner_products_are_exact_for_small_and_large_numbers(spark, largest):
+    rng = np.random.default_rng(largest)
+    # Nearly equal vectors, whose products differ in their last digits only.
+    base = rng.integers(-largest // 1000, largest // 1000 + 1, 3)
+    vectors = [[int(x) for x in base + rng.integers(-2, 3, 3)] for _ in range(300)]
+    vectors[7] = [largest // 1000] * 2  # a shorter one
+    table = spark.createDataFrame([(i, [float(x) for x in v]) for i, v in enumerate(vectors)], "id long, v array<double>")
+    got = top_inner_products(table.where("id < 9"), table, 4).orderBy("query_id", "rank").collect()
+    for q in range(9):
+        scores = sorted((-sum(x * y for x, y in zip(vectors[q], v)), i) for i, v in enumerate(vectors) if i != q)[:4]
+        assert [(-r.score, r.vec_id) for r in got if r.query_id == q] == scores
+
+
 def test_blocks_of_an_article():
     html = (
         '<html><head><title>t</title><script>var a="</p>";</script></head><body><header>Top</header><nav><ul><li>Menu</ul></nav>'
