@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from episcope.operators.graph import connected_components
+from episcope.operators.joins import by_shuffle
 from episcope.sources.storage import stored
 
 EARTH_KM = 6371.0
@@ -52,7 +53,7 @@ def space_time_clusters(reports: DataFrame, km: float = 100.0, days: int = 28) -
     placed = stored(placed, "placed")
     fines = placed.groupBy(*cell, "fine").agg(F.min("record_id").alias("least"), F.min("day").alias("first"), F.max("day").alias("last"))
     cells = stored(fines.groupBy(*cell).agg(F.min("least").alias("cell")), "cells")
-    fines = stored(fines.join(cells, cell).select("cell", "fine", "first", "last"), "cubes")
+    fines = stored(fines.join(by_shuffle(cells), cell).select("cell", "fine", "first", "last"), "cubes")
 
     steps = F.sequence(F.lit(-2), F.lit(2))
     around = cells.select("disease", "block", "cube", F.col("cell").alias("a"))
@@ -65,23 +66,23 @@ def space_time_clusters(reports: DataFrame, km: float = 100.0, days: int = 28) -
         (F.col("block") + F.col("later")).alias("block"),
         F.array(*[F.col("cube")[i] + F.col(f"s{i}") for i in range(3)]).alias("cube"),
     )
-    near = around.join(cells.withColumnRenamed("cell", "b"), cell).where("a < b or later = 1 and a != b").select("a", "b", "later")
+    near = around.join(by_shuffle(cells.withColumnRenamed("cell", "b")), cell).where("a < b or later = 1 and a != b").select("a", "b", "later")
     left = fines.select(F.col("cell").alias("a"), F.col("fine").alias("fine_a"), F.col("last").alias("last_a"))
     right = fines.select(F.col("cell").alias("b"), F.col("fine").alias("fine_b"), F.col("first").alias("first_b"))
     in_time = (F.col("later") == 0) | (F.col("first_b") - F.col("last_a") <= days)
     cubes = chord * chord / (fine * fine)
-    maybe = near.join(left, "a").join(right, "b").where(in_time & (_gaps("fine_a", "fine_b", -1) <= cubes))
+    maybe = near.join(by_shuffle(left), "a").join(by_shuffle(right), "b").where(in_time & (_gaps("fine_a", "fine_b", -1) <= cubes))
     maybe = stored(maybe.withColumn("sure", _gaps("fine_a", "fine_b", 1) <= cubes), "pairs")
     settled = maybe.where("sure").select("a", "b").distinct()
 
-    own = placed.join(cells, cell).select("cell", "fine", "x", "y", "z", "day")
+    own = placed.join(by_shuffle(cells), cell).select("cell", "fine", "x", "y", "z", "day")
     sides = [own.select(*[F.col(c).alias(f"{c}_{s}") for c in own.columns]).withColumnRenamed(f"cell_{s}", s) for s in "ab"]
-    open_pairs = maybe.join(settled, ["a", "b"], "left_anti").select("a", "b", "fine_a", "fine_b")
+    open_pairs = maybe.join(by_shuffle(settled), ["a", "b"], "left_anti").select("a", "b", "fine_a", "fine_b")
     squares = sum(((F.col(f"{c}_a") - F.col(f"{c}_b")) ** 2 for c in "xyz"), F.lit(0.0))
-    linked = open_pairs.join(sides[0], ["a", "fine_a"]).join(sides[1], ["b", "fine_b"])
+    linked = open_pairs.join(by_shuffle(sides[0]), ["a", "fine_a"]).join(by_shuffle(sides[1]), ["b", "fine_b"])
     linked = linked.where((squares <= chord * chord) & (F.abs(F.col("day_b") - F.col("day_a")) <= days))
     roots = connected_components(settled.union(linked.select("a", "b").distinct()))
 
-    rooted = cells.join(roots, cells["cell"] == roots["node"], "left")
+    rooted = cells.join(by_shuffle(roots), cells["cell"] == roots["node"], "left")
     rooted = rooted.select(*cell, F.coalesce("root", "cell").alias("cluster_id"))
-    return placed.join(rooted, cell).select(*reports.columns, "cluster_id")
+    return placed.join(by_shuffle(rooted), cell).select(*reports.columns, "cluster_id")

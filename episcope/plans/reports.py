@@ -17,7 +17,7 @@ from episcope.operators import risk as R
 from episcope.operators import stats as S
 from episcope.operators import summaries as M
 from episcope.operators.clean import filter_state
-from episcope.operators.joins import broadcast_summary
+from episcope.operators.joins import broadcast_summary, by_shuffle
 from episcope.operators.places import valid_place
 from episcope.plans.cleaning import (
     CENSUS_DENSITY_SQL,
@@ -233,7 +233,7 @@ def outbreak_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     places = filter_state(typed_reports(spark, data_dir), TARGET_STATE).select("record_id", "latitude", "longitude")
     surges = detect_surges(spark, data_dir).where("disease is not null and date is not null").drop("surge")
-    clustered = O.space_time_clusters(surges.join(places.where(valid_place()), "record_id"))
+    clustered = O.space_time_clusters(surges.join(by_shuffle(places.where(valid_place())), "record_id"))
     return (
         clustered.groupBy("cluster_id")
         .agg(

@@ -11,6 +11,7 @@ from episcope.operators import metrics as E
 from episcope.operators import sampling as S
 from episcope.operators import stats as ST
 from episcope.operators.clean import rolling_case_mean
+from episcope.operators.graph import _star
 from episcope.operators.risk import minmax_scale
 
 
@@ -147,3 +148,11 @@ def test_rolling_mean_reaches_back_over_sparse_months(spark):
             known = [x[6] for x in own[max(0, i - 3) : i + 1] if x[6] is not None]
             want[r[0]] = None if None in key or not known else round(sum(known) / len(known) * 100) / 100
     assert got == pytest.approx(want)
+
+
+@pytest.mark.parametrize("larger", [True, False])
+def test_links_are_never_broadcast(spark, capsys, larger):
+    edges = spark.createDataFrame([(3, 1), (4, 3), (9, 4)], "a long, b long")
+    _star(edges, larger).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
