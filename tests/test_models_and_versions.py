@@ -107,3 +107,19 @@ def test_both_parts_of_the_split_have_the_same_balance(spark):
     assert sorted((r.split, r.label) for r in got) == [("test", 0), ("test", 1), ("train", 0), ("train", 1)]
     shares = {(r.split, r.label): r.share for r in got}
     assert shares["test", 1] == pytest.approx(shares["train", 1], abs=0.01)
+
+
+def test_models_get_the_same_features_as_users_in_parts_for_all_cores(spark):
+    rows = [(i, "ab"[i % 2], None if i == 3 else "xyz"[i % 3], 1.0 * i, 0.0, 2.0, 5, 3.0, i % 2) for i in range(40)]
+    table = spark.createDataFrame(
+        rows,
+        "record_id long, district string, disease string, temp_celsius double, rainfall_mm double, leaf_area_index double, "
+        "mon int, cases double, surge int",
+    )
+    encoder = X.fit_encoder(table)
+    compact = X.encode_compact(encoder, table)
+    vectors = X.as_vectors(encoder, compact)
+    got = {r.record_id: list(r.features.toArray()) for r in vectors.collect()}
+    assert got == {r.record_id: r.features for r in X.expand(encoder, compact).collect()}
+    parts = ML._spread(vectors.select("features").coalesce(1), values=3).rdd.glom().map(len).collect()
+    assert len(parts) == spark.sparkContext.defaultParallelism and min(parts) > 0
