@@ -2,8 +2,10 @@
 
 import math
 import random
+import tracemalloc
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -115,6 +117,24 @@ def test_nearest_neighbours_equal_brute_force(spark, most_sampled):
         assert [got[(ids[qi], k)] for k in range(1, 6)] == want
 
 
+def test_neighbour_search_sorts_near_points_only():
+    rng = np.random.default_rng(4)
+    n, k = 6000, 5
+    x = rng.integers(0, 9, (n, 3)).astype(float)
+    ids = [sorted(rng.choice(9 * n, rng.integers(1, k + 2), replace=False).tolist()) for _ in range(n)]
+    points = pd.DataFrame({"point": range(n), "x": list(x), "district_code": rng.integers(-1, 3, n), "disease_code": 0, "ids": ids})
+    queries = points.iloc[:400]
+    tracemalloc.start()
+    found = S._search_cell(k)(queries, points)
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert most < 32 << 20  # all distances at once take 19 MB, and sorting them several times that
+    for q, near in zip(queries.itertuples(), found["found"], strict=True):
+        a, b = q.district_code, points["district_code"].to_numpy()
+        apart = ((x - q.x) ** 2).sum(axis=1) + np.where(a == b, 0, np.where((a < 0) | (b < 0), 1, 2))
+        assert [(r["dist2"], r["id"]) for r in near] == sorted((d, i) for d, own in zip(apart, ids, strict=True) for i in own)[: k + 1]
+
+
 def test_smote_balances_with_points_between_parents(spark):
     maj = [(i, 0, [float(i % 10), 1.0, 0.0]) for i in range(1, 201)]
     mino = [(1000 + i, 1, [float(i), 0.0, 1.0]) for i in range(1, 31)]
