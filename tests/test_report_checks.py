@@ -31,6 +31,14 @@ def test_jobs_match_reference_sql(spark, folder, job, sql):
     assert_same(job(spark, data_dir), sql, data_dir, key=["record_id"])
 
 
+def test_cleaning_parses_raw_reports_once(spark, monkeypatch):
+    read = []
+    write = cleaning.write_processed
+    monkeypatch.setattr(cleaning, "write_processed", lambda df, *a, **k: read.extend(df.inputFiles()) or write(df, *a, **k))
+    cleaning.clean_reports(spark, f"{data_root()}/sf0.001")
+    assert read and not any("outbreak_reports.parquet" in f for f in read)
+
+
 def test_each_report_is_in_one_of_the_two_tables(spark):
     data_dir = f"{data_root()}/odd"
     result = cleaning.quarantine_reports(spark, data_dir)
