@@ -5,7 +5,7 @@ import tempfile
 from pathlib import Path
 
 import pytest
-from pyspark.sql import Window
+from pyspark.sql import DataFrameReader, Window
 from pyspark.sql import functions as F
 
 from conftest import data_root
@@ -65,3 +65,18 @@ def test_field_files_that_cannot_be_read_whole_are_named(spark, text, error):
     (folder / "bad.csv").write_text(text)
     with pytest.raises(Exception, match=f"{error}.*bad.csv"):
         read_field_files(spark, str(folder), most_columns=3).collect()
+
+
+def test_rows_of_field_files_are_not_taken_for_faulty_ones(spark, fresh_dir, monkeypatch):
+    folder = os.path.join(fresh_dir, "short_rows")
+    os.makedirs(folder)
+    Path(folder, "a.csv").write_text('record_id,Cases,district\n1,5,"a\n""b"", c"\n2\n3,7,d,more\n')
+    options = {}
+    given = DataFrameReader.options
+    monkeypatch.setattr(DataFrameReader, "options", lambda self, **o: options.update(o) or given(self, **o))
+    rows = read_field_files(spark, folder).orderBy("record_id").select("record_id", "Cases", "district").collect()
+    assert [tuple(r) for r in rows] == [(1, "5", 'a\n"b", c'), (2, None, None), (3, "7", "d")]
+    # Every row is shorter than the widest one allowed; in this mode, that is no fault.
+    monkeypatch.undo()
+    strict = spark.read.schema(", ".join(f"c{i} string" for i in range(102))).options(**options, mode="FAILFAST").csv(folder)
+    assert len(strict.select(*[f"c{i}" for i in range(101)]).collect()) == 4
