@@ -135,6 +135,29 @@ def test_neighbour_search_sorts_near_points_only():
         assert [(r["dist2"], r["id"]) for r in near] == sorted((d, i) for d, own in zip(apart, ids, strict=True) for i in own)[: k + 1]
 
 
+def test_neighbour_search_visits_only_cells_and_points_within_reach():
+    rng = np.random.default_rng(5)
+    x = rng.normal(0, 10, (4000, 3))
+    tree = S.CellTree(x, 60)
+    home = np.array([c[0] for c in tree.within(x, np.zeros(len(x)))])
+    radius = rng.uniform(1, 6, 50)
+    visited = tree.within(x[:50], radius)
+    for own, r, cells in zip(x[:50], radius, visited, strict=True):
+        assert set(home[((x - own) ** 2).sum(axis=1) <= r * r]) <= set(cells)
+    corner = S.CellTree(np.array([[a, b] for a in (0.0, 3.0) for b in (0.0, 2.0)]), 1)
+    # The cuts are at 1.5 and 1, so each is 1 away, but the cell across both is 1.4 away.
+    assert len(corner.within(np.array([[0.5, 0.0]]), np.array([1.2]))[0]) == 3
+
+    points = pd.DataFrame({"point": range(4000), "x": list(x), "district_code": rng.integers(-1, 3, 4000), "disease_code": 0, "ids": [[i] for i in range(4000)]})
+    queries = points.iloc[:50].assign(radius=radius)
+    found = S._search_cell(5)(queries, points).set_index("point")["found"]
+    for i, r in enumerate(radius):
+        a, b = queries["district_code"][i], points["district_code"].to_numpy()
+        apart = ((x - x[i]) ** 2).sum(axis=1) + np.where(a == b, 0, np.where((a < 0) | (b < 0), 1, 2))
+        near = sorted((d, j) for j, d in enumerate(apart) if d <= r * r)[:6]
+        assert [n["id"] for n in found[i]] == [j for _, j in near]
+
+
 def test_smote_balances_with_points_between_parents(spark):
     maj = [(i, 0, [float(i % 10), 1.0, 0.0]) for i in range(1, 201)]
     mino = [(1000 + i, 1, [float(i), 0.0, 1.0]) for i in range(1, 31)]
