@@ -110,9 +110,12 @@ def test_series_jobs_match_reference_sql(spark, folder, name):
     assert_same(getattr(reports, name)(spark, data_dir), getattr(reports, f"{name.upper()}_SQL"), data_dir)
 
 
-def test_models_are_compared_on_the_same_later_reports(spark):
+def test_models_are_compared_on_the_same_later_reports(spark, monkeypatch):
     data_dir = f"{data_root()}/sf0.001"
+    balance, balanced = modelling.S.smote, []
+    monkeypatch.setattr(modelling.S, "smote", lambda *a, **o: balanced.append(balance(*a, **o)) or balanced[-1])
     scored = modelling.compare_surge_models(spark, data_dir).toPandas()
+    assert len(balanced) == 1  # both models learn from the same balanced rows
     forest, boosted = (set(scored[scored["model"] == m]["record_id"]) for m in ("forest", "boosted"))
     assert forest == boosted and len(scored) == 2 * len(forest) > 0
     assert scored["score"].between(0, 1).all() and (scored["prediction"] == (scored["score"] >= 0.2)).all()
