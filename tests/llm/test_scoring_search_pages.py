@@ -160,6 +160,20 @@ def test_copies_and_quotations_are_no_boilerplate(spark):
     assert len(got) == len(rows) and {r.page_id: r.text for r in got} == expected
 
 
+def test_notices_inside_articles_are_found_by_comparing_pages(spark):
+    notice = "you are reading one of three free stories this month"
+    quote = "a quotation of more than eight words that some articles share"
+    story = "one long story of the site that stands there under many links with another number each time"
+    texts = [[f"title {i}", "Summary", *[quote] * (i % 2), f"what article {i} says is found on no other page of the site", notice] for i in range(12)]
+    texts += [["Summary", story, f"{i}"] for i in range(30)]
+    rows = [(i, f"http://a.org/{i}", t) for i, t in enumerate(texts)]
+    rows += [(100 + i, f"http://small.org/{i}", t) for i, t in enumerate(texts[:9])]
+    pages = [(i, url, f"<article>{''.join(f'<p>{b}</p>' for b in t)}</article>") for i, url, t in rows]
+    got = main_text(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()
+    expected = {i: "\n\n".join(b for b in t if i >= 100 or b != notice) for i, _, t in rows}
+    assert len(got) == len(rows) and {r.page_id: r.text for r in got} == expected
+
+
 @pytest.mark.parametrize("least", [0, 5])
 def test_archives_return_what_was_written(spark, least):
     rows = [(i, f"http://a.org/{i}\n", f"<p>page {i % 40} é</p>" * (i % 9)) for i in range(300)] + [(900, None, None), (901, "u", "")]
